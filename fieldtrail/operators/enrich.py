@@ -85,9 +85,14 @@ def change_table(
     end: int | None = None,
 ) -> DataFrame:
     """A project's distinct changes visible to the context's viewer, in the 18 change columns."""
-    entries = project_entries(tables, ctx, record, start, end).select(*ENTRY_COLUMNS)
-    changes = extract_changes(entries).select(*EXTRACTED_COLUMNS).distinct()
-    return attach_metadata(changes, tables, ctx.project_id).select(*CHANGE_COLUMNS)
+    entries = project_entries(tables, ctx, record, start, end)
+    return changes_from_entries(entries, tables, ctx.project_id)
+
+
+def changes_from_entries(entries: DataFrame, tables: Tables, project_id: int) -> DataFrame:
+    """Stage two and three over one project's entries: extract, de-duplicate, attach metadata."""
+    changes = extract_changes(entries.select(*ENTRY_COLUMNS)).select(*EXTRACTED_COLUMNS).distinct()
+    return attach_metadata(changes, tables, project_id).select(*CHANGE_COLUMNS)
 
 
 def all_changes(tables: Tables) -> DataFrame:

@@ -45,29 +45,37 @@ def resolve_project(tables: Tables, project_id: int, viewer: str | None = None)
     its log shard name is null or empty.
     """
     pid = F.lit(project_id)
-    project = tables.projects.filter(F.col("project_id") == pid).select(
-        "log_event_table", "require_change_reason"
-    )
-    groups = tables.access_groups.filter(F.col("project_id") == pid).agg(F.count(F.lit(1)).alias("n_groups"))
-    info = project.crossJoin(groups)
+    project = tables.projects.filter(F.col("project_id") == pid)
+    facts = [
+        project.select(F.lit("shard").alias("name"), F.col("log_event_table").alias("value")),
+        project.select(F.lit("reason").alias("name"), F.col("require_change_reason").cast("string")),
+        tables.access_groups.filter(F.col("project_id") == pid).agg(
+            F.lit("groups").alias("name"), F.count(F.lit(1)).cast("string")
+        ),
+    ]
     if viewer:
-        rights = (
-            tables.user_rights.filter((F.col("project_id") == pid) & (F.col("username") == F.lit(viewer)))
-            .agg(F.count(F.lit(1)).alias("n_rights"), F.min("group_id").alias("viewer_group"))
-        )
-        info = info.crossJoin(rights)
-    rows = info.limit(2).collect()
-    if not rows or rows[0]["log_event_table"] is None or rows[0]["log_event_table"] == "":
+        rights = tables.user_rights.filter((F.col("project_id") == pid) & (F.col("username") == F.lit(viewer)))
+        facts += [
+            rights.agg(F.lit("rights").alias("name"), F.count(F.lit(1)).cast("string")),
+            rights.agg(F.lit("viewer_group").alias("name"), F.min("group_id").cast("string")),
+        ]
+    union = facts[0].toDF("name", "value")
+    for fact in facts[1:]:
+        union = union.union(fact.toDF("name", "value"))
+    rows = union.collect()
+    values = {row["name"]: row["value"] for row in rows}
+    shard = values.get("shard")
+    if shard is None or shard == "":
         raise UnknownProjectError(f"no usable log shard for project id [{project_id}]")
-    row = rows[0]
+    group = values.get("viewer_group")
     return ProjectContext(
         project_id=project_id,
-        log_event_table=row["log_event_table"],
-        uses_groups=row["n_groups"] > 0,
-        require_change_reason=row["require_change_reason"] == 1,
+        log_event_table=shard,
+        uses_groups=int(values["groups"]) > 0,
+        require_change_reason=values.get("reason") == "1",
         viewer=viewer or None,
-        viewer_known=(row["n_rights"] > 0) if viewer else True,
-        viewer_group=row["viewer_group"] if viewer else None,
+        viewer_known=int(values["rights"]) > 0 if viewer else True,
+        viewer_group=int(group) if viewer and group is not None else None,
     )
 
 
