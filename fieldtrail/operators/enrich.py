@@ -8,6 +8,12 @@ Plan shape, per project or for all projects at once::
       -> distinct over the change columns          (the one shuffle)
       -> inner joins to fields, events and arms    (broadcast when small)
 
+The shuffle happens before extraction: entries are hash-partitioned on
+``(ts, record_id)``, a subset of the distinct's keys, so the distinct needs
+no exchange of its own and the CPU-heavy parsing runs spread over every task
+however few splits the log files arrive in. A hot record is still spread
+over its many save times.
+
 De-duplicating before the metadata joins is exact because each join adds
 columns that depend only on its key: the dictionary has one row per
 ``(project_id, field_name)``, events one per ``event_id`` and arms one per
@@ -26,6 +32,9 @@ from fieldtrail.schemas import CHANGE_COLUMNS, ENTRY_COLUMNS, FIELD_CHANGE_COLUM
 from fieldtrail.sources.log import ProjectContext
 from fieldtrail.sources.tables import Tables
 
+# Entry columns the pre-extraction shuffle hashes on; all are distinct keys too.
+SPREAD_KEYS = ["ts", "record_id"]
+
 # Change columns known before the metadata joins; the distinct runs over these.
 EXTRACTED_COLUMNS = [
     "ts",
@@ -91,13 +100,14 @@ def change_table(
 
 def changes_from_entries(entries: DataFrame, tables: Tables, project_id: int) -> DataFrame:
     """Stage two and three over one project's entries: extract, de-duplicate, attach metadata."""
-    changes = extract_changes(entries.select(*ENTRY_COLUMNS)).select(*EXTRACTED_COLUMNS).distinct()
+    spread = entries.select(*ENTRY_COLUMNS).repartition(*SPREAD_KEYS)
+    changes = extract_changes(spread).select(*EXTRACTED_COLUMNS).distinct()
     return attach_metadata(changes, tables, project_id).select(*CHANGE_COLUMNS)
 
 
 def all_changes(tables: Tables) -> DataFrame:
     """The unrestricted change table of every project with a usable shard, with ``project_id`` first."""
-    entries = all_entries(tables).select("project_id", *ENTRY_COLUMNS)
+    entries = all_entries(tables).select("project_id", *ENTRY_COLUMNS).repartition("project_id", *SPREAD_KEYS)
     changes = extract_changes(entries).select("project_id", *EXTRACTED_COLUMNS).distinct()
     return attach_metadata(changes, tables).select("project_id", *CHANGE_COLUMNS)
 
@@ -166,3 +176,26 @@ def dropped_changes(tables: Tables, ctx: ProjectContext) -> DataFrame:
         .filter(F.col("reason").isNotNull())
         .select(*DROP_REASON_COLUMNS)
     )
+
+
+HISTORY_COLUMNS = ["ts", "log_user", "description", "change_reason", "query_type", "instance", "value"]
+
+
+def field_history(changes: DataFrame, record: str, field: str) -> DataFrame:
+    """Every change of one record's field, oldest first: who set which value, when, and why."""
+    rows = changes.filter((F.col("record_id") == F.lit(record)) & (F.col("field_name") == F.lit(field)))
+    return rows.select(*HISTORY_COLUMNS).orderBy(
+        F.col("ts").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in HISTORY_COLUMNS[1:]]
+    )
+
+
+def most_changed_field(changes: DataFrame, record: str) -> str | None:
+    """The field of ``record`` with the most changes (smallest name on ties)."""
+    row = (
+        changes.filter(F.col("record_id") == F.lit(record))
+        .groupBy("field_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("field_name").asc())
+        .first()
+    )
+    return None if row is None else row["field_name"]

@@ -20,6 +20,7 @@ from fieldtrail.operators import access, extract, facets, filters, paging, prese
 from fieldtrail.operators.enrich import change_table as project_change_table
 from fieldtrail.operators.enrich import dropped_changes as project_dropped_changes
 from fieldtrail.operators.enrich import field_changes as project_field_changes
+from fieldtrail.operators.enrich import field_history, most_changed_field
 from fieldtrail.plans import build, export, reports
 from fieldtrail.plans.query import AuditQuery, audit_query as run_audit_query, filtered_changes, query_entries
 from fieldtrail.session import fresh_state_dir
@@ -565,3 +566,15 @@ def approx_distinct_records_changed(spark: SparkSession, folder: str) -> DataFra
 
 def approx_distinct_editors(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_editors(load_tables(spark, folder))
+
+
+def editor_activity_by_form(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.editor_activity_by_form(load_tables(spark, folder))
+
+
+def field_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit history of the most-changed field of the most-saved record of the review project."""
+    tables, s = setting_for(spark, folder)
+    changes = project_change_table(tables, _open_context(tables, s), record=s.record)
+    field = most_changed_field(changes, s.record) if s.record else None
+    return field_history(changes, s.record or "", field or "")

@@ -113,3 +113,21 @@ def approx_distinct_editors(tables: Tables) -> DataFrame:
         .groupBy("project_id", day.alias("day"))
         .agg(F.approx_count_distinct("user", APPROX_RSD).cast("double").alias("approx_editors"))
     )
+
+
+def editor_activity_by_form(tables: Tables, changes: DataFrame | None = None) -> DataFrame:
+    """Per project, editor, form and month (``yyyy-MM``): changes saved and distinct records changed.
+
+    For monitoring data-entry workload; rows with a null ``ts`` have no month and are left out.
+    """
+    changes = changes if changes is not None else all_changes(tables)
+    text = _packed_text()
+    month = F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2))
+    return (
+        changes.filter(F.col("ts").isNotNull())
+        .groupBy("project_id", "log_user", "form_name", month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.count_distinct("record_id").alias("records"),
+        )
+    )

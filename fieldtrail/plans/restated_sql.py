@@ -588,3 +588,24 @@ RECORD_GROUP_CONFLICTS_SQL = (
 SELECT project_id, record, list_sort(list(DISTINCT group_id)) AS group_ids
 FROM record_groups GROUP BY project_id, record HAVING count(DISTINCT group_id) >= 2"""
 )
+
+EDITOR_ACTIVITY_BY_FORM_SQL = (
+    ALL_CHANGES
+    + """
+SELECT project_id, log_user, form_name,
+  substr(CAST(ts AS VARCHAR), 1, 4) || '-' || substr(CAST(ts AS VARCHAR), 5, 2) AS month,
+  count(*) AS changes, count(DISTINCT record_id) AS records
+FROM ct WHERE ts IS NOT NULL
+GROUP BY project_id, log_user, form_name, month"""
+)
+
+FIELD_CHANGE_HISTORY_SQL = (
+    _with(SETTING, _project(False, RECORD_FILTER), CHANGE_STEPS)
+    + """,
+top_field AS (
+  SELECT field_name FROM ct WHERE record_id = (SELECT rec FROM setting)
+  GROUP BY field_name ORDER BY count(*) DESC, field_name ASC LIMIT 1
+)
+SELECT ts, log_user, description, change_reason, query_type, instance, value
+FROM ct WHERE record_id = (SELECT rec FROM setting) AND field_name = (SELECT field_name FROM top_field)"""
+)

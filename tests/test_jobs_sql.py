@@ -79,6 +79,8 @@ JOBS_WITH_SQL = {
     "same_second_duplicates": sql.SAME_SECOND_DUPLICATES_SQL,
     "record_group_conflicts": sql.RECORD_GROUP_CONFLICTS_SQL,
     "unparsed_statements": sql.UNPARSED_STATEMENTS_SQL,
+    "editor_activity_by_form": sql.EDITOR_ACTIVITY_BY_FORM_SQL,
+    "field_change_history": sql.FIELD_CHANGE_HISTORY_SQL,
 }
 
 
