@@ -29,14 +29,17 @@ QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
 # looks like a term ("AND field_name = 'x'") is never read as one.
 TERM = r"(?is)(\w++)\s*+(?:=|\bis\b)\s*+(" + QUOTED + r"|\w++)"
 
-# The INSERT shape: group 1 is the column list, group 2 the body of the VALUES list.
-INSERT_SHAPE = r"(?is)^insert\s++into\s++[^\s(]++\s*+\(([^()']*+)\)\s*+values\s*+\((.*)\)\s*+;?\s*+$"
+# The head of an INSERT up to the opening of its VALUES list; group 1 is the column list.
+INSERT_HEAD = r"(?is)^insert\s++into\s++[^\s(]++\s*+\(([^()']*+)\)\s*+values\s*+\("
 
 # One item of a VALUES list: a literal or a bare word such as a number or NULL.
 VALUE_ITEM = QUOTED + r"|[^\s,'()]++"
 
-# A VALUES body that is exactly a comma-separated list of items (nothing left over).
-VALUE_LIST = r"(?s)^\s*+(?:" + VALUE_ITEM + r")(?:\s*+,\s*+(?:" + VALUE_ITEM + r"))*+\s*+$"
+# Each item of a VALUES list with the comma or closing parenthesis after it; group 1 is the item.
+LISTED_ITEM = r"(" + VALUE_ITEM + r")\s*+[,)]"
+
+# What follows the head: exactly a comma-separated item list, its closing parenthesis, an optional ';'.
+VALUE_LIST = r"(?s)^\s*+(?:" + VALUE_ITEM + r")(?:\s*+,\s*+(?:" + VALUE_ITEM + r"))*+\s*+\)\s*+;?\s*+$"
 
 # The three statement verbs that change data.
 CHANGE_VERBS = ["INSERT", "UPDATE", "DELETE"]
@@ -74,12 +77,14 @@ def instance_number(item: Column) -> Column:
     return F.coalesce(number, F.lit(1))
 
 
-def insert_lists(statement: Column) -> list[Column]:
-    """Column list and VALUES body of an INSERT (both '' when the line has another shape)."""
-    return [
-        F.regexp_extract(statement, INSERT_SHAPE, 1),
-        F.regexp_extract(statement, INSERT_SHAPE, 2),
-    ]
+def insert_head(statement: Column) -> Column:
+    """The text of an INSERT up to and including ``VALUES (``; '' for any other shape."""
+    return F.regexp_extract(statement, INSERT_HEAD, 0)
+
+
+def insert_rest(statement: Column, head: Column) -> Column:
+    """The text after the head: the VALUES items and the closing parenthesis."""
+    return F.when(head != F.lit(""), F.substring(statement, F.length(head) + 1, F.length(statement)))
 
 
 def term_lists(statement: Column) -> list[Column]:
@@ -90,12 +95,13 @@ def term_lists(statement: Column) -> list[Column]:
     ]
 
 
-def insert_names(columns: Column, values: Column) -> Column:
-    """Lower-cased column names of an INSERT whose VALUES body is a clean item list; else null."""
-    ok = (columns != F.lit("")) & values.rlike(VALUE_LIST)
+def insert_names(head: Column, rest: Column) -> Column:
+    """Lower-cased column names of an INSERT whose VALUES list is clean; else null."""
+    ok = rest.rlike(VALUE_LIST)
+    columns = F.regexp_extract(head, INSERT_HEAD, 1)
     return F.when(ok, F.transform(F.split(columns, ","), lambda c: F.lower(F.trim(c))))
 
 
-def insert_items(values: Column) -> Column:
-    """The items of a VALUES body: literals with their quotes, or bare words."""
-    return F.regexp_extract_all(values, F.lit(VALUE_ITEM), 0)
+def insert_items(rest: Column) -> Column:
+    """The items of a VALUES list: literals with their quotes, or bare words."""
+    return F.regexp_extract_all(rest, F.lit(LISTED_ITEM), 1)

@@ -17,8 +17,8 @@ over its many save times.
 De-duplicating before the metadata joins is exact because each join adds
 columns that depend only on its key: the dictionary has one row per
 ``(project_id, field_name)``, events one per ``event_id`` and arms one per
-``arm_id``. It keeps long field labels out of the shuffle. The dimension
-tables are de-duplicated first so repeated rows cannot fan out changes.
+``arm_id``; those keys are unique in their tables, so no join fans out. It
+keeps long field labels out of the shuffle.
 """
 
 from __future__ import annotations
@@ -62,13 +62,13 @@ def field_dictionary(tables: Tables, project_id: int | None = None) -> DataFrame
         "form_name",
         F.col("element_label").alias("field_label"),
         "element_type",
-    ).distinct()
+    )
 
 
 def event_arms(tables: Tables) -> DataFrame:
     """Known events with their arm: ``event_id, event_name, arm_id, arm_num, arm_name``."""
-    events = tables.study_events.select("event_id", F.col("descrip").alias("event_name"), "arm_id").distinct()
-    arms = tables.arms.select("arm_id", "arm_num", "arm_name").distinct()
+    events = tables.study_events.select("event_id", F.col("descrip").alias("event_name"), "arm_id")
+    arms = tables.arms.select("arm_id", "arm_num", "arm_name")
     return events.join(arms, "arm_id", "inner")
 
 
@@ -152,9 +152,9 @@ def drop_reason(changes: DataFrame, tables: Tables, project_id: int | None = Non
     The first failing check wins: unknown field, then unknown or null event, then unknown arm.
     """
     keys = ["field_name"] if project_id is not None else ["project_id", "field_name"]
-    fields = field_dictionary(tables, project_id).select(*keys).distinct().withColumn("_field", F.lit(True))
-    events = tables.study_events.select("event_id", "arm_id").distinct()
-    arms = tables.arms.select("arm_id").distinct().withColumn("_arm", F.lit(True))
+    fields = field_dictionary(tables, project_id).select(*keys).withColumn("_field", F.lit(True))
+    events = tables.study_events.select("event_id", "arm_id")
+    arms = tables.arms.select("arm_id").withColumn("_arm", F.lit(True))
     joined = (
         changes.join(fields, keys, "left")
         .join(events, "event_id", "left")

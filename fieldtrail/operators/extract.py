@@ -74,26 +74,25 @@ def with_parts(classified: DataFrame) -> DataFrame:
     """Add ``field_name``, ``value`` and ``instance`` read from each classified line.
 
     Lines that cannot be read get a null ``field_name``; a bad line never fails the job.
-    Each pattern scans a line once: INSERT lines are split into column list and
-    VALUES body, UPDATE and DELETE lines into their ``name = item`` terms.
+    Each pattern scans a line once: INSERT lines are split into a short head
+    (with the column list) and their VALUES items, UPDATE and DELETE lines into
+    their ``name = item`` terms.
     """
     statement, verb = F.col("statement"), F.col("verb")
     is_insert = verb == F.lit("INSERT")
-    insert_columns, insert_values = S.insert_lists(statement)
     term_names, term_items = S.term_lists(statement)
-    lists = evaluate_once(
+    scanned = evaluate_once(
         classified,
-        F.when(is_insert, insert_columns).alias("insert_columns"),
-        F.when(is_insert, insert_values).alias("insert_values"),
+        F.when(is_insert, S.insert_head(statement)).alias("insert_head"),
         F.when(~is_insert, term_names).alias("term_names"),
         F.when(~is_insert, term_items).alias("term_items"),
     )
+    head = F.col("insert_head")
+    rest = evaluate_once(scanned, S.insert_rest(statement, head).alias("insert_rest"))
     pairs = evaluate_once(
-        lists,
-        F.when(is_insert, S.insert_names(F.col("insert_columns"), F.col("insert_values")))
-        .otherwise(F.col("term_names"))
-        .alias("names"),
-        F.when(is_insert, S.insert_items(F.col("insert_values"))).otherwise(F.col("term_items")).alias("items"),
+        rest,
+        F.when(is_insert, S.insert_names(head, F.col("insert_rest"))).otherwise(F.col("term_names")).alias("names"),
+        F.when(is_insert, S.insert_items(F.col("insert_rest"))).otherwise(F.col("term_items")).alias("items"),
     )
     names, items = F.col("names"), F.col("items")
     field_item = S.item_named(names, items, "field_name")

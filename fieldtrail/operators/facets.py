@@ -42,7 +42,7 @@ def facet_groups(entries: DataFrame) -> DataFrame:
 
 def facet_events(entries: DataFrame, tables: Tables) -> DataFrame:
     """Distinct known events ``(event_id, event_name)``, by id."""
-    events = tables.study_events.select("event_id", F.col("descrip").alias("event_name")).distinct()
+    events = tables.study_events.select("event_id", F.col("descrip").alias("event_name"))
     logged = entries.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
     return logged.join(events, "event_id", "inner").orderBy("event_id")
 

@@ -13,53 +13,60 @@ from pyspark.sql import functions as F
 from fieldtrail.sources.tables import Tables
 
 
-def _per_project(tables: Tables, counts: DataFrame, name: str) -> DataFrame:
+def _scoped(df: DataFrame, project_id: int | None) -> DataFrame:
+    return df if project_id is None else df.filter(F.col("project_id") == F.lit(project_id))
+
+
+def _per_project(tables: Tables, counts: DataFrame, name: str, project_id: int | None = None) -> DataFrame:
     return (
-        tables.projects.select("project_id")
+        _scoped(tables.projects, project_id)
+        .select("project_id")
         .join(counts, "project_id", "left")
         .select("project_id", F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name))
     )
 
 
-def group_counts(tables: Tables) -> DataFrame:
+def group_counts(tables: Tables, project_id: int | None = None) -> DataFrame:
     """``group_count`` access groups per project and ``uses_groups`` (count > 0)."""
-    counts = tables.access_groups.groupBy("project_id").agg(F.count(F.lit(1)).alias("group_count"))
-    rows = _per_project(tables, counts, "group_count")
+    groups = _scoped(tables.access_groups, project_id)
+    counts = groups.groupBy("project_id").agg(F.count(F.lit(1)).alias("group_count"))
+    rows = _per_project(tables, counts, "group_count", project_id)
     return rows.withColumn("uses_groups", F.col("group_count") > 0)
 
 
-def logged_event_counts(tables: Tables) -> DataFrame:
+def logged_event_counts(tables: Tables, project_id: int | None = None) -> DataFrame:
     """Distinct known events in each project's whole, unfiltered log; ``single_event`` when exactly one."""
     known = tables.study_events.select("event_id").distinct()
     logged = (
-        tables.audit_log.select("project_id", "event_id")
+        _scoped(tables.audit_log, project_id)
+        .select("project_id", "event_id")
         .filter(F.col("event_id").isNotNull())
         .distinct()
         .join(known, "event_id", "left_semi")
         .groupBy("project_id")
         .agg(F.count(F.lit(1)).alias("logged_event_count"))
     )
-    rows = _per_project(tables, logged, "logged_event_count")
+    rows = _per_project(tables, logged, "logged_event_count", project_id)
     return rows.withColumn("single_event", F.col("logged_event_count") == 1)
 
 
-def arm_counts(tables: Tables) -> DataFrame:
+def arm_counts(tables: Tables, project_id: int | None = None) -> DataFrame:
     """``arm_count`` arms per project and ``single_arm`` (exactly one)."""
-    counts = tables.arms.groupBy("project_id").agg(F.count(F.lit(1)).alias("arm_count"))
-    rows = _per_project(tables, counts, "arm_count")
+    counts = _scoped(tables.arms, project_id).groupBy("project_id").agg(F.count(F.lit(1)).alias("arm_count"))
+    rows = _per_project(tables, counts, "arm_count", project_id)
     return rows.withColumn("single_arm", F.col("arm_count") == 1)
 
 
-def project_profile(tables: Tables) -> DataFrame:
-    """All flags per project, plus ``uses_change_reason`` (``require_change_reason = 1``)."""
-    reasons = tables.projects.select(
+def project_profile(tables: Tables, project_id: int | None = None) -> DataFrame:
+    """All flags per project (or one project), plus ``uses_change_reason`` (``require_change_reason = 1``)."""
+    reasons = _scoped(tables.projects, project_id).select(
         "project_id",
         F.coalesce(F.col("require_change_reason") == 1, F.lit(False)).alias("uses_change_reason"),
     )
     return (
-        group_counts(tables)
-        .join(logged_event_counts(tables), "project_id")
-        .join(arm_counts(tables), "project_id")
+        group_counts(tables, project_id)
+        .join(logged_event_counts(tables, project_id), "project_id")
+        .join(arm_counts(tables, project_id), "project_id")
         .join(reasons, "project_id")
         .select(
             "project_id",

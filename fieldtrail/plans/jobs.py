@@ -419,9 +419,7 @@ def review_page(spark: SparkSession, folder: str) -> DataFrame:
     """The review page as shown: the review query's page through the display settings."""
     tables, s = setting_for(spark, folder)
     result = run_audit_query(tables, review_query(s))
-    flags = (
-        profile.project_profile(tables).filter(F.col("project_id") == F.lit(s.project_id)).first().asDict()
-    )
+    flags = profile.project_profile(tables, s.project_id).first().asDict()
     options = present.ReviewOptions(base_url=BASE_URL)
     return present.review_view(paging.order_rows(result.page), s.project_id, flags, options)
 

@@ -21,28 +21,47 @@ APPROX_RSD = 0.01
 def visible_change_counts(tables: Tables) -> DataFrame:
     """For each user with project rights, how many changes of that project they can see.
 
-    Counts are taken once per ``(project, group)`` and then assigned: users of
-    projects without groups, or with no current group, see the project total;
-    others see their group's count.
+    One ``rollup`` over the change table counts rows per ``(project, group)``
+    and per project in a single pass; each user is then joined once to the
+    row that applies: the project total for users of projects without groups
+    or with no current group, else their group's count.
     """
-    by_group = all_changes(tables).groupBy("project_id", "group_id").agg(F.count(F.lit(1)).alias("n"))
-    totals = by_group.groupBy("project_id").agg(F.sum("n").alias("total"))
+    counts = (
+        all_changes(tables)
+        .rollup("project_id", "group_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_level"))
+        .filter(F.col("_level") < 3)
+        .select(
+            F.col("project_id").alias("_project"),
+            F.when(F.col("_level") == 1, F.lit(None)).otherwise(F.col("group_id")).alias("_group"),
+            (F.col("_level") == 1).alias("_total"),
+            "n",
+        )
+    )
     grouped = tables.access_groups.select("project_id").distinct().withColumn("uses_groups", F.lit(True))
     usable = tables.projects.filter(
         F.col("log_event_table").isNotNull() & (F.col("log_event_table") != F.lit(""))
     ).select("project_id")
+    sees_all = F.col("uses_groups").isNull() | F.col("group_id").isNull()
     users = (
         tables.user_rights.select("project_id", "username", "group_id")
         .distinct()
         .join(usable, "project_id", "left_semi")
         .join(grouped, "project_id", "left")
-        .join(totals, "project_id", "left")
-        .join(by_group.filter(F.col("group_id").isNotNull()), ["project_id", "group_id"], "left")
+        .select(
+            "project_id",
+            "username",
+            F.when(sees_all, F.lit(None)).otherwise(F.col("group_id")).alias("key_group"),
+            sees_all.alias("key_total"),
+        )
     )
-    sees_all = F.col("uses_groups").isNull() | F.col("group_id").isNull()
-    visible = F.when(sees_all, F.col("total")).otherwise(F.col("n"))
-    return users.select(
-        "project_id", "username", F.coalesce(visible, F.lit(0)).cast("long").alias("visible_changes")
+    match = (
+        (users["project_id"] == counts["_project"])
+        & (users["key_total"] == counts["_total"])
+        & users["key_group"].eqNullSafe(counts["_group"])
+    )
+    return users.join(counts, match, "left").select(
+        "project_id", "username", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("visible_changes")
     )
 
 
