@@ -33,19 +33,18 @@ def build_session(master: str | None = None, app_name: str = "fieldtrail") -> Sp
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and stored job state.
 
-    Raises when the session names none: a machine-local fallback would break on
-    a cluster, so the caller must configure the shared folder.
+    It is the session's ``spark.checkpoint.dir``. When that is unset, the
+    folder ``_checkpoints`` under the session's warehouse directory is used,
+    since clusters keep the warehouse on storage every executor reaches.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors"
-        )
-    spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
