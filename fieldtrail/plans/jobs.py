@@ -34,7 +34,7 @@ HOUSEKEEPING_FIELDS = "_monstat$|_crfver$"
 # Fixed review parameters (packed yyyyMMddHHmmss times inside the log's 2023-2024 span).
 REVIEW_START = 20240101000000
 REVIEW_END = 20241231235959
-RECENT_SINCE = 20240601000000
+RECENT_SINCE = 20240101000000
 RANGE_START = 202403010000
 RANGE_END = 202403311530
 RANGE_MAX_DAYS = 31
@@ -50,7 +50,7 @@ UNGROUPED = -1
 PAGE_SIZE = 25
 PAGE_NUMBER = 1
 TOP_N = 500
-BASE_URL = "/redcap/"
+BASE_URL = "/app/"
 
 
 @dataclass(frozen=True)
@@ -98,8 +98,9 @@ def pick_project(tables: Tables) -> int:
 def pick_setting(tables: Tables) -> Setting:
     """Parameters picked from the tables.
 
-    viewer: the first username (by name) of the project whose current group is
-    one of the project's groups, or none; record: the record with the most
+    viewer: among users whose current group is one of the project's groups,
+    the one whose group holds the most records (first by name on ties), or
+    none; record: the record with the most
     data saves in the project, smallest id on ties; event: the smallest event
     id among the project's arms; arm: the highest arm number; form: the first
     form name of the project's dictionary.
@@ -107,10 +108,18 @@ def pick_setting(tables: Tables) -> Setting:
     pid = pick_project(tables)
     p = F.lit(pid)
     groups = tables.access_groups.filter(F.col("project_id") == p).select("group_id")
+    group_sizes = (
+        logsrc.record_groups(tables, pid)
+        .groupBy("group_id")
+        .agg(F.count_distinct("record").alias("records"))
+    )
     viewer = (
         tables.user_rights.filter(F.col("project_id") == p)
         .join(groups, "group_id", "left_semi")
-        .agg(F.min("username").alias("viewer"))
+        .join(group_sizes, "group_id", "left")
+        .orderBy(F.coalesce(F.col("records"), F.lit(0)).desc(), F.col("username").asc())
+        .limit(1)
+        .select(F.col("username").alias("viewer"))
     )
     record = (
         tables.audit_log.filter((F.col("project_id") == p) & logsrc.is_data_entry() & F.col("pk").isNotNull())
@@ -263,7 +272,7 @@ def audit_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_visible_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What changed in the project since June 2024 that the viewer may see, housekeeping left out."""
+    """What changed in the project since 2024 began that the viewer may see, housekeeping left out."""
     tables, s = setting_for(spark, folder)
     ctx = _viewer_context(tables, s)
     changes = project_change_table(tables, ctx, start=RECENT_SINCE)

@@ -53,6 +53,13 @@ ENTRY_ORDER = _order(ENTRY_LIST)
 
 # The review setting: project, viewer, record, event, arm and form, picked from the tables.
 SETTING = """
+record_groups AS (
+  SELECT DISTINCT project_id, record, TRY_CAST(trim(value) AS INTEGER) AS group_id
+  FROM record_data
+  WHERE field_name = '__GROUPID__'
+    AND regexp_full_match(trim(value), '[+-]?[0-9]{1,10}')
+    AND TRY_CAST(trim(value) AS INTEGER) IS NOT NULL
+),
 saves AS (
   SELECT project_id, count(*) AS n FROM audit_log WHERE object_type = 'redcap_data' GROUP BY project_id
 ),
@@ -68,9 +75,12 @@ setting_project AS (
 setting AS (
   SELECT
     sp.pid,
-    (SELECT min(u.username) FROM user_rights u
+    (SELECT u.username FROM user_rights u
+       LEFT JOIN (SELECT group_id, count(DISTINCT record) AS n FROM record_groups
+                  WHERE project_id = sp.pid GROUP BY group_id) g ON g.group_id = u.group_id
        WHERE u.project_id = sp.pid
-         AND u.group_id IN (SELECT a.group_id FROM access_groups a WHERE a.project_id = sp.pid)) AS viewer,
+         AND u.group_id IN (SELECT a.group_id FROM access_groups a WHERE a.project_id = sp.pid)
+       ORDER BY coalesce(g.n, 0) DESC, u.username ASC LIMIT 1) AS viewer,
     (SELECT l.pk FROM audit_log l
        WHERE l.project_id = sp.pid AND l.object_type = 'redcap_data' AND l.sql_log IS NOT NULL
          AND l.pk IS NOT NULL
@@ -80,13 +90,6 @@ setting AS (
     (SELECT max(r.arm_num) FROM arms r WHERE r.project_id = sp.pid) AS armn,
     (SELECT min(f.form_name) FROM field_meta f WHERE f.project_id = sp.pid) AS form
   FROM setting_project sp
-),
-record_groups AS (
-  SELECT DISTINCT project_id, record, TRY_CAST(trim(value) AS INTEGER) AS group_id
-  FROM record_data
-  WHERE field_name = '__GROUPID__'
-    AND regexp_full_match(trim(value), '[+-]?[0-9]{1,10}')
-    AND TRY_CAST(trim(value) AS INTEGER) IS NOT NULL
 )"""
 
 # Per-project entries (stage one) for the review project, with or without its viewer.
@@ -267,7 +270,7 @@ OPEN_CHANGE_TABLE = OPEN_CHANGES + f"\nSELECT {CHANGE_COLS} FROM ct"
 AUDIT_QUERY_SQL = REVIEW_ROWS + f"SELECT * FROM review ORDER BY {CHANGE_ORDER} LIMIT 25 OFFSET 25"
 
 RECENT_VISIBLE_CHANGES_SQL = (
-    _with(SETTING, _project(True, " AND a.ts >= 20240601000000"), CHANGE_STEPS)
+    _with(SETTING, _project(True, " AND a.ts >= 20240101000000"), CHANGE_STEPS)
     + f"\nSELECT {CHANGE_COLS} FROM ct WHERE {HOUSEKEEPING}"
 )
 
@@ -437,7 +440,7 @@ LINK_CHANGES_SQL = (
     OPEN_CHANGES
     + f"""
 SELECT {CHANGE_COLS},
-  '/redcap/DataEntry/index.php?pid=' || (SELECT pid FROM setting) || '&id=' || coalesce(record_id, '')
+  '/app/DataEntry/index.php?pid=' || (SELECT pid FROM setting) || '&id=' || coalesce(record_id, '')
     || '&event_id=' || coalesce(CAST(event_id AS VARCHAR), '') || '&page=' || coalesce(form_name, '')
     || CASE WHEN instance IS NULL THEN '' ELSE '&instance=' || instance END
     || '&fldfocus=' || coalesce(field_name, '') || '#' || coalesce(field_name, '') || '-tr' AS url
