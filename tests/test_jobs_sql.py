@@ -84,6 +84,38 @@ JOBS_WITH_SQL = {
 }
 
 
+# Jobs most exposed to nulls, repeated rows and repeated keys, also checked on the odd tables.
+ODD_CHECKED = [
+    "ingest_audit_log",
+    "build_change_table",
+    "change_stream",
+    "audit_query",
+    "visible_entries",
+    "field_changes",
+    "change_table",
+    "statement_lines",
+    "unparsed_statements",
+    "record_groups",
+    "facet_groups",
+    "facet_editors",
+    "project_profile",
+    "memberships",
+    "user_groups",
+    "visible_change_counts",
+    "same_second_duplicates",
+    "record_group_conflicts",
+    "top_entries",
+    "page_walk",
+]
+
+
+def views(folder):
+    con = duckdb.connect()
+    for table in INPUT_SCHEMAS:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    return con
+
+
 @pytest.fixture(scope="module")
 def folder():
     return os.path.join(data_dir(), "sf0.001")
@@ -91,10 +123,7 @@ def folder():
 
 @pytest.fixture(scope="module")
 def duck(folder):
-    con = duckdb.connect()
-    for table in INPUT_SCHEMAS:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    return con
+    return views(folder)
 
 
 def normal(value):
@@ -109,16 +138,30 @@ def normal(value):
     return value
 
 
-@pytest.mark.parametrize("name", sorted(JOBS_WITH_SQL))
-def test_job_equals_sql(spark, folder, duck, name):
+def check(spark, folder, con, name):
     df = getattr(jobs, name)(spark, folder)
     got = collections.Counter(tuple(normal(v) for v in r) for r in df.collect())
-    result = duck.execute(JOBS_WITH_SQL[name])
+    result = con.execute(JOBS_WITH_SQL[name])
     expected = collections.Counter(tuple(normal(v) for v in r) for r in result.fetchall())
     assert df.columns == [d[0] for d in result.description]
     assert got == expected
 
 
+@pytest.mark.parametrize("name", sorted(JOBS_WITH_SQL))
+def test_job_equals_sql(spark, folder, duck, name):
+    check(spark, folder, duck, name)
+
+
+@pytest.fixture(scope="module")
+def odd_folder():
+    return os.path.join(data_dir(), "odd")
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_job_equals_sql_on_odd_tables(spark, odd_folder, name):
+    check(spark, odd_folder, views(odd_folder), name)
+
+
 def test_approximate_counts_are_within_five_percent(spark, folder, duck):
     approx = jobs.approx_distinct_editors(spark, folder).collect()
     exact = dict(

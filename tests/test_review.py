@@ -182,3 +182,15 @@ def test_entry_cap_takes_newest_entries_first(spark, small_project):
     result = audit_query(small_project, query)
     assert rows(result.rows, "field_name") == [("demo_monstat",)]
     assert rows(result.editors, "log_user") == [("carol",)]
+
+
+def test_sql_views_match_the_api(spark, small_project):
+    from fieldtrail.plans.sql_views import register_views
+
+    names = register_views(small_project, prefix="t_")
+    assert names == ["t_entries", "t_changes", "t_profile", "t_memberships"]
+    by_sql = spark.sql("SELECT record_id, field_name, value FROM t_changes WHERE project_id = 1 AND ts >= 20240102000000")
+    api = filters.by_time_range(table_for(small_project), 20240102000000)
+    assert rows(by_sql, "record_id", "field_name", "value") == rows(api, "record_id", "field_name", "value")
+    flags = spark.sql("SELECT uses_groups, arm_count, uses_change_reason FROM t_profile WHERE project_id = 1").first()
+    assert tuple(flags) == (True, 2, True)
