@@ -10,7 +10,7 @@ folder inside the shared checkpoint folder.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,7 @@ class Setting:
     event_id: int | None
     arm_num: int | None
     form: str | None
+    folder: str = ""
 
 
 def pick_project(tables: Tables) -> int:
@@ -170,7 +171,7 @@ def setting_for(spark: SparkSession, folder: str) -> tuple[Tables, Setting]:
     tables = load_tables(spark, folder)
     key = (spark.sparkContext.applicationId, folder)
     if key not in _SETTINGS:
-        _SETTINGS[key] = pick_setting(tables)
+        _SETTINGS[key] = replace(pick_setting(tables), folder=folder)
     return tables, _SETTINGS[key]
 
 
@@ -190,12 +191,23 @@ def review_query(s: Setting, **extra) -> AuditQuery:
     return AuditQuery(**base)
 
 
+_CONTEXTS: dict[tuple, logsrc.ProjectContext] = {}
+
+
+def _context(tables: Tables, s: Setting, viewer: str | None) -> logsrc.ProjectContext:
+    """The project context for the picked project, resolved once per session, folder and viewer."""
+    key = (tables.spark.sparkContext.applicationId, s.folder, s.project_id, viewer)
+    if key not in _CONTEXTS:
+        _CONTEXTS[key] = logsrc.resolve_project(tables, s.project_id, viewer)
+    return _CONTEXTS[key]
+
+
 def _viewer_context(tables: Tables, s: Setting) -> logsrc.ProjectContext:
-    return logsrc.resolve_project(tables, s.project_id, s.viewer)
+    return _context(tables, s, s.viewer)
 
 
 def _open_context(tables: Tables, s: Setting) -> logsrc.ProjectContext:
-    return logsrc.resolve_project(tables, s.project_id)
+    return _context(tables, s, None)
 
 
 def _open_changes(spark: SparkSession, folder: str) -> tuple[Tables, Setting, DataFrame]:

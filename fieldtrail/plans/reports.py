@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtrail.operators.enrich import all_changes, all_field_changes, drop_reason
+from fieldtrail.operators.enrich import EXTRACTED_COLUMNS, all_changes, all_field_changes, drop_reason
 from fieldtrail.sources.log import data_entries, group_rows
 from fieldtrail.sources.tables import Tables
 
@@ -79,21 +79,19 @@ def missing_reasons(tables: Tables) -> DataFrame:
 
 
 def same_second_duplicates(tables: Tables) -> DataFrame:
-    """Per project: extracted changes that pass the metadata joins, those kept, and how many collapsed."""
-    checked = drop_reason(all_field_changes(tables), tables)
-    extracted = checked.groupBy("project_id").agg(
-        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("extracted")
-    )
-    kept = all_changes(tables).groupBy("project_id").agg(F.count(F.lit(1)).alias("kept"))
-    return (
-        extracted.join(kept, "project_id", "left")
-        .select(
-            "project_id",
-            F.col("extracted").cast("long").alias("extracted"),
-            F.coalesce(F.col("kept"), F.lit(0)).cast("long").alias("kept"),
-        )
-        .withColumn("collapsed", F.col("extracted") - F.col("kept"))
-    )
+    """Per project: extracted changes that pass the metadata joins, those kept, and how many collapsed.
+
+    One parse serves both counts: field changes are grouped by their change
+    columns, so ``extracted`` sums the group sizes and ``kept`` counts the
+    groups. De-duplicating whole entries first does not change the set of
+    distinct changes, so ``kept`` equals the change table's row count.
+    """
+    checked = drop_reason(all_field_changes(tables), tables).withColumn("_kept", F.col("reason").isNull())
+    per_change = checked.groupBy("project_id", "_kept", *EXTRACTED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    return per_change.groupBy("project_id").agg(
+        F.coalesce(F.sum(F.when(F.col("_kept"), F.col("_n"))), F.lit(0)).cast("long").alias("extracted"),
+        F.count(F.when(F.col("_kept"), F.lit(1))).cast("long").alias("kept"),
+    ).withColumn("collapsed", F.col("extracted") - F.col("kept"))
 
 
 def record_group_conflicts(tables: Tables) -> DataFrame:
