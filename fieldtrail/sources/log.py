@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrail import schemas
+from fieldtrail.sources.layout import project_fanout, spread_by_project
 from fieldtrail.sources.tables import Tables
 
 DATA_OBJECT_TYPE = "redcap_data"
@@ -160,17 +161,20 @@ def ingest_audit_log(tables: Tables, root: str, partitions: int | None = None) -
     Both tables are written in one pass under ``root``, partitioned by
     ``status`` (clean or quarantine) and ``project_id``, and replace whatever
     was there, so a rerun over the same input changes nothing. The log is
-    range-partitioned on ``(project_id, log_id)``: copies meet in one task so
-    de-duplication needs no second shuffle, each task writes few project
-    folders, and a project holding a large share of the log is still split
-    across many tasks by its ``log_id`` range.
+    hash-partitioned on ``(project_id, salt)`` with the salt taken from
+    ``log_id`` (see ``sources.layout``): copies meet in one task so
+    de-duplication needs no second shuffle, each task writes into few project
+    folders, and a project holding a large share of the log is split across
+    many tasks.
     """
     spark = tables.spark
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     known = tables.projects.select("project_id").distinct().withColumn("_known", F.lit(True))
+    fanout = project_fanout(tables.audit_log, n)
     log = (
-        tables.audit_log.repartitionByRange(n, "project_id", "log_id")
-        .dropDuplicates(["project_id", "log_id"])
+        spread_by_project(tables.audit_log, fanout, ["log_id"], n)
+        .dropDuplicates(["project_id", "_salt", "log_id"])
+        .drop("_salt")
         .withColumn("ts_time", packed_time(F.col("ts")))
         .join(known, "project_id", "left")
     )
