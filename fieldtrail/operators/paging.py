@@ -37,16 +37,28 @@ def order_rows(df: DataFrame, direction: str | None = "desc") -> DataFrame:
     return df.orderBy(*time_order(direction, df.columns))
 
 
+def sorted_by_time(df: DataFrame, direction: str | None = "desc") -> DataFrame:
+    """``order_rows`` over a stored copy of ``df``.
+
+    A global sort samples its input to place range boundaries, which runs the
+    input's plan a second time; storing the rows first means the statement
+    parsing behind a change table runs once.
+    """
+    return order_rows(materialize(df), direction)
+
+
 def number_rows(df: DataFrame, direction: str | None = "desc", seq: str = "seq") -> DataFrame:
     """Add ``seq`` = 1..N in time order without gaps, scalably.
 
-    The sorted rows are tagged with their partition and position and stored
-    once in the checkpoint folder, so the per-partition counts and the
-    numbered rows come from the same sorted copy.
+    The input is stored first (the sort's sampling would otherwise run its
+    plan twice); the sorted rows are tagged with their partition and position
+    and stored again, so the per-partition counts and the numbered rows come
+    from the same sorted copy.
     """
     columns = df.columns
     tagged = materialize(
-        df.orderBy(*time_order(direction, columns))
+        materialize(df)
+        .orderBy(*time_order(direction, columns))
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )

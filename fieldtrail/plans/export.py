@@ -4,8 +4,9 @@
 query finds (no paging), and ``everything`` every change the viewer may see
 in the project with only the field exclusion applied, newest first. All
 scopes honour the viewer's access, and the first two every given filter.
-The rows are stored once before writing, and those stored rows are returned,
-so the result is exactly what the files hold.
+The rows are stored once before writing (before sorting, for the unpaged
+scopes), and the returned rows are read from that stored copy, so the result
+is exactly what the files hold.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def export_rows(tables: Tables, query: AuditQuery, scope: str = "current_page")
     rows = filtered_changes(tables, query)
     if scope == "current_page":
         return paging.page(rows, query.page_size, query.page_number, query.direction)
-    return paging.order_rows(rows.select(*CHANGE_COLUMNS), query.direction)
+    return paging.sorted_by_time(rows.select(*CHANGE_COLUMNS), query.direction)
 
 
 def export_csv(
@@ -45,7 +46,8 @@ def export_csv(
 ) -> DataFrame:
     """Write one export scope as CSV under ``path`` and return the rows written, in file order."""
     rows = export_view(export_rows(tables, query, scope))
-    rows = materialize(rows)
+    if scope == "current_page":
+        rows = materialize(rows)
     if single_file is None:
         single_file = scope == "current_page"
     write_csv(rows, path, [header for _, header in EXPORT_COLUMNS], sep=sep, single_file=single_file)

@@ -288,7 +288,7 @@ def recent_visible_changes(spark: SparkSession, folder: str) -> DataFrame:
     tables, s = setting_for(spark, folder)
     ctx = _viewer_context(tables, s)
     changes = project_change_table(tables, ctx, start=RECENT_SINCE)
-    return paging.order_rows(filters.exclude_fields(changes, HOUSEKEEPING_FIELDS), "desc")
+    return paging.sorted_by_time(filters.exclude_fields(changes, HOUSEKEEPING_FIELDS), "desc")
 
 
 def project_profile(spark: SparkSession, folder: str) -> DataFrame:
