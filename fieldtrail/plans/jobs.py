@@ -102,7 +102,8 @@ def pick_setting(tables: Tables) -> Setting:
     viewer: among users whose current group is one of the project's groups,
     the one whose group holds the most records (first by name on ties), or
     none; record: the record with the most
-    data saves in the project, smallest id on ties; event: the smallest event
+    data saves in the project, smallest id on ties (counted on narrow columns
+    only, never the statement text); event: the smallest event
     id among the project's arms; arm: the highest arm number; form: the first
     form name of the project's dictionary.
     """
@@ -123,7 +124,11 @@ def pick_setting(tables: Tables) -> Setting:
         .select(F.col("username").alias("viewer"))
     )
     record = (
-        tables.audit_log.filter((F.col("project_id") == p) & logsrc.is_data_entry() & F.col("pk").isNotNull())
+        tables.audit_log.filter(
+            (F.col("project_id") == p)
+            & (F.col("object_type") == F.lit(logsrc.DATA_OBJECT_TYPE))
+            & F.col("pk").isNotNull()
+        )
         .groupBy("pk")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("pk").asc())

@@ -82,8 +82,7 @@ setting AS (
          AND u.group_id IN (SELECT a.group_id FROM access_groups a WHERE a.project_id = sp.pid)
        ORDER BY coalesce(g.n, 0) DESC, u.username ASC LIMIT 1) AS viewer,
     (SELECT l.pk FROM audit_log l
-       WHERE l.project_id = sp.pid AND l.object_type = 'redcap_data' AND l.sql_log IS NOT NULL
-         AND l.pk IS NOT NULL
+       WHERE l.project_id = sp.pid AND l.object_type = 'redcap_data' AND l.pk IS NOT NULL
        GROUP BY l.pk ORDER BY count(*) DESC, l.pk ASC LIMIT 1) AS rec,
     (SELECT min(e.event_id) FROM study_events e
        WHERE e.arm_id IN (SELECT r.arm_id FROM arms r WHERE r.project_id = sp.pid)) AS ev,
