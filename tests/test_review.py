@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from fieldtrail.operators import facets, filters, paging
+from fieldtrail.operators import filters, paging
 from fieldtrail.operators.access import memberships, user_groups, visible_entries
 from fieldtrail.operators.enrich import change_table, dropped_changes, field_changes
 from fieldtrail.plans.query import AuditQuery, audit_query
