@@ -230,3 +230,17 @@ def test_decode_octal_hex_and_unknown_escapes(spark):
     df = spark.createDataFrame([("\\101\\x42\\q\\\\\\t''",), (None,), ("end\\",)], "v STRING")
     got = [r[0] for r in df.select(decode_escapes(F.col("v"))).collect()]
     assert got == ["ABq\\\t''", None, "end\\"]
+
+
+def test_megabyte_values_full_of_escapes_parse(spark):
+    # Values made up for the test: 1.2 MB of escapes and doubled quotes.
+    values = ["a\\'" * 400_000, "''" * 600_000]
+    statements = []
+    for value in values:
+        statements.append(INS.format(f="'f'", v="'" + value + "'", i="NULL"))
+        statements.append(f"UPDATE d SET value = '{value}' WHERE {KEY} AND field_name = 'f' AND instance = '2'")
+    got = parsed_lines(spark, statements)
+    assert got[0] == ("f", values[0], 1)
+    assert got[1] == ("f", values[0], 2)
+    assert got[2] == ("f", values[1], 1)
+    assert got[3] == ("f", values[1], 2)
