@@ -91,11 +91,13 @@ def _decode_token(token: Column) -> Column:
 def decode_escapes(value: Column) -> Column:
     """Undo C-style backslash escapes left to right; ``''`` stays two quotes, null stays null.
 
-    Octal and hex escapes give the character with that byte value. The
-    ``transform`` runs interpreted, so apply this to displayed rows, late in a plan.
+    Octal and hex escapes give the character with that byte value. Values
+    without a backslash are returned as they are; the others go through an
+    interpreted ``transform``, so apply this to displayed rows, late in a plan.
     """
     tokens = F.regexp_extract_all(value, F.lit(ESCAPE_TOKEN), 0)
-    return F.array_join(F.transform(tokens, _decode_token), "")
+    decoded = F.array_join(F.transform(tokens, _decode_token), "")
+    return F.when(value.contains("\\"), decoded).otherwise(value)
 
 
 def escape_text(text: str) -> str:
