@@ -284,8 +284,9 @@ def export_everything_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The review query's page; its count and facets are separate jobs, so the rows are not stored."""
     tables, s = setting_for(spark, folder)
-    return run_audit_query(tables, review_query(s)).page
+    return run_audit_query(tables, review_query(s), store_rows=False).page
 
 
 def recent_visible_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,7 +445,7 @@ def export_view(spark: SparkSession, folder: str) -> DataFrame:
 def review_page(spark: SparkSession, folder: str) -> DataFrame:
     """The review page as shown: the review query's page through the display settings."""
     tables, s = setting_for(spark, folder)
-    result = run_audit_query(tables, review_query(s))
+    result = run_audit_query(tables, review_query(s), store_rows=False)
     flags = profile.project_profile(tables, s.project_id).first().asDict()
     options = present.ReviewOptions(base_url=BASE_URL)
     return present.review_view(paging.order_rows(result.page), s.project_id, flags, options)
