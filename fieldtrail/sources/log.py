@@ -199,3 +199,13 @@ def read_clean_log(spark, root: str) -> DataFrame:
 def read_quarantine(spark, root: str) -> DataFrame:
     """Log rows that failed a check, with the name of the check."""
     return spark.read.parquet(quarantine_path(root)).select(*CLEAN_LOG_COLUMNS, "failed_check")
+
+
+def with_clean_log(tables: Tables, root: str) -> Tables:
+    """The same tables reading the stored clean log under ``root`` instead of the raw log.
+
+    The clean log is partitioned by ``project_id``, so a per-project query reads
+    one project's folder, and re-delivered copies are already gone.
+    """
+    clean = read_clean_log(tables.spark, root).select(*[f.name for f in schemas.AUDIT_LOG.fields])
+    return tables.with_audit_log(clean)

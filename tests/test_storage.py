@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
+from fieldtrail.operators.enrich import change_table
 from fieldtrail.plans import build, export
 from fieldtrail.plans.query import AuditQuery
 from fieldtrail.schemas import EXPORT_COLUMNS
@@ -116,6 +117,8 @@ def test_ingest_splits_clean_rows_and_quarantine(spark, small_project, scratch):
     }
     first = clean.filter(F.col("log_id") == 1).first()
     assert str(first.ts_time) == "2024-01-01 09:00:00"
+    from_clean = change_table(logsrc.with_clean_log(tables, root), logsrc.resolve_project(tables, 1))
+    assert multiset(from_clean) == multiset(change_table(tables, logsrc.resolve_project(tables, 1)))
 
 
 def test_stream_resumes_without_loss_or_repeats(spark, small_project, scratch):
