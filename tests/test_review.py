@@ -194,3 +194,23 @@ def test_sql_views_match_the_api(spark, small_project):
     assert rows(by_sql, "record_id", "field_name", "value") == rows(api, "record_id", "field_name", "value")
     flags = spark.sql("SELECT uses_groups, arm_count, uses_change_reason FROM t_profile WHERE project_id = 1").first()
     assert tuple(flags) == (True, 2, True)
+
+
+def test_review_view_columns_follow_project_flags(spark, small_project):
+    from fieldtrail.operators.present import ReviewOptions, TimeStyle, review_view
+
+    ct = table_for(small_project)
+    flags = {"uses_groups": True, "single_event": False, "single_arm": True, "uses_change_reason": True}
+    options = ReviewOptions(time_style=TimeStyle(pattern="user", date_order="DMY", twelve_hour=True),
+                            show_group_id=True, base_url="/app/")
+    view = review_view(ct, 1, flags, options)
+    assert view.columns == ["time", "user", "record", "group", "event", "instance", "field", "value",
+                            "reason", "action", "url"]
+    row = view.filter("record = '2' AND value LIKE '%unchecked'").first()
+    assert row.time == "04-01-2024 09:00 am"
+    assert row.group == "Süd  [2]"
+    assert row.field == "colour [Colour]"
+    assert row.value == "item[] unchecked"
+    assert row.url == "/app/DataEntry/index.php?pid=1&id=2&event_id=11&page=demo&instance=3&fldfocus=colour#colour-tr"
+    plain = review_view(ct, 1, {"single_event": True, "single_arm": True})
+    assert plain.columns == ["time", "user", "record", "instance", "field", "value", "action", "url"]
