@@ -4,8 +4,8 @@
     python -m fieldtrail run JOB FOLDER [--show N] [--out PATH]
 
 ``FOLDER`` holds the input tables as ``<table>.parquet``. With ``--out`` the
-result is written as Parquet under ``PATH`` (replacing it); otherwise the
-first ``N`` rows are shown.
+result is written as Parquet under ``PATH``, which must not exist yet;
+otherwise the first ``N`` rows are shown.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=60)
 

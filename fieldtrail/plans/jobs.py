@@ -258,7 +258,7 @@ def unparsed_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine unreadable statement lines into their own table and return them."""
     tables = load_tables(spark, folder)
     path = fresh_state_dir(spark, "unparsed_statements")
-    extract.unparsed_statements(tables.audit_log).write.mode("overwrite").parquet(path)
+    extract.unparsed_statements(tables.audit_log).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -23,14 +23,14 @@ def write_csv(
     sep: str = ",",
     single_file: bool = False,
 ) -> None:
-    """Write ``df`` under ``path`` (replacing it) with ``headers`` as the header row."""
+    """Write ``df`` under ``path``, which must not exist yet, with ``headers`` as the header row."""
     names = list(headers or df.columns)
     names[0] = BYTE_ORDER_MARK + names[0]
     out = df.toDF(*names)
     if single_file:
         out = out.coalesce(1)
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')

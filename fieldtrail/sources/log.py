@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldtrail import schemas
 from fieldtrail.sources.layout import project_fanout, spread_by_project
+from fieldtrail.sources.versions import latest_version, new_version, publish, version_path
 from fieldtrail.sources.tables import Tables
 
 DATA_OBJECT_TYPE = "redcap_data"
@@ -141,15 +142,15 @@ INGEST_CHECKS = ("null_ts", "invalid_ts", "unknown_project")
 CLEAN_LOG_COLUMNS = [f.name for f in schemas.AUDIT_LOG.fields] + ["ts_time"]
 
 
-def clean_log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/status=clean"
+def clean_log_path(root: str, version: str) -> str:
+    return f"{version_path(root, version)}/status=clean"
 
 
-def quarantine_path(root: str) -> str:
-    return f"{root.rstrip('/')}/status=quarantine"
+def quarantine_path(root: str, version: str) -> str:
+    return f"{version_path(root, version)}/status=quarantine"
 
 
-def ingest_audit_log(tables: Tables, root: str, partitions: int | None = None) -> None:
+def ingest_audit_log(tables: Tables, root: str, partitions: int | None = None) -> str:
     """Clean the raw log and store it, partitioned by project, beside a quarantine.
 
     One row per distinct ``log_id`` survives: re-delivered copies of a log row
@@ -158,9 +159,10 @@ def ingest_audit_log(tables: Tables, root: str, partitions: int | None = None) -
     quarantine with the name of the first failed check. Clean rows gain
     ``ts_time``, the packed time as a timestamp without zone.
 
-    Both tables are written in one pass under ``root``, partitioned by
-    ``status`` (clean or quarantine) and ``project_id``, and replace whatever
-    was there, so a rerun over the same input changes nothing. The log is
+    Both tables are written in one pass as a new published version under
+    ``root`` (see ``sources.versions``), partitioned by ``status`` (clean or
+    quarantine) and ``project_id``; readers see the newest version, so a rerun
+    over the same input changes nothing they read, and nothing is deleted. The log is
     hash-partitioned on ``(project_id, salt)`` with the salt taken from
     ``log_id`` (see ``sources.layout``): copies meet in one task so
     de-duplication needs no second shuffle, each task writes into few project
@@ -188,17 +190,28 @@ def ingest_audit_log(tables: Tables, root: str, partitions: int | None = None) -
         failed.alias("failed_check"),
         F.when(failed.isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("status"),
     )
-    checked.write.mode("overwrite").partitionBy("status", "project_id").parquet(root)
+    version = new_version()
+    checked.write.partitionBy("status", "project_id").parquet(version_path(root, version))
+    publish(spark, root, version)
+    return version
+
+
+def _published(spark, root: str) -> str:
+    version = latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no published clean log under {root}")
+    return version
 
 
 def read_clean_log(spark, root: str) -> DataFrame:
-    """The stored clean log with the audit-log columns in their declared order."""
-    return spark.read.parquet(clean_log_path(root)).select(*CLEAN_LOG_COLUMNS)
+    """The newest published clean log with the audit-log columns in their declared order."""
+    return spark.read.parquet(clean_log_path(root, _published(spark, root))).select(*CLEAN_LOG_COLUMNS)
 
 
 def read_quarantine(spark, root: str) -> DataFrame:
-    """Log rows that failed a check, with the name of the check."""
-    return spark.read.parquet(quarantine_path(root)).select(*CLEAN_LOG_COLUMNS, "failed_check")
+    """Log rows that failed a check in the newest published run, with the name of the check."""
+    path = quarantine_path(root, _published(spark, root))
+    return spark.read.parquet(path).select(*CLEAN_LOG_COLUMNS, "failed_check")
 
 
 def with_clean_log(tables: Tables, root: str) -> Tables:

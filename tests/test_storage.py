@@ -6,6 +6,8 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from pyspark.sql import functions as F
 
@@ -51,6 +53,8 @@ def test_exports_write_what_they_return_in_order(spark, small_project, scratch):
         assert times == sorted(times, reverse=True)
     checkbox = [row for row in written if row[11] == "colour"]
     assert sorted(row[13] for row in checkbox) == ["item[2] checked", "item[] unchecked"]
+    with pytest.raises(AnalysisException):
+        export.export_csv(small_project, query, path, scope="everything")
 
 
 def test_export_cells_keep_quotes_commas_and_blanks(spark, scratch):
@@ -90,9 +94,15 @@ def test_incremental_runs_equal_a_full_build(spark, small_project, scratch):
     assert multiset(final) == multiset(full)
     assert multiset(again) == multiset(full)
     path = os.path.join(scratch, "full")
-    build.build_change_table(small_project, path)
-    build.build_change_table(small_project, path)
+    first = build.build_change_table(small_project, path)
+    second = build.build_change_table(small_project, path)
+    assert second > first
     assert multiset(build.read_change_table(spark, path)) == multiset(full)
+    # A rebuild publishes a new version and deletes nothing.
+    assert sorted(glob.glob(os.path.join(path, "version=*"))) == [
+        os.path.join(path, f"version={first}"),
+        os.path.join(path, f"version={second}"),
+    ]
 
 
 def test_ingest_splits_clean_rows_and_quarantine(spark, small_project, scratch):
