@@ -8,7 +8,7 @@ facets read the entries, which need no extraction.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -95,11 +95,6 @@ class AuditResult:
     instances: DataFrame
     actions: DataFrame
     page: DataFrame
-    stored: list[DataFrame] = field(default_factory=list)
-
-    def unpersist(self) -> None:
-        for df in self.stored:
-            df.unpersist()
 
 
 def query_entries(tables: Tables, ctx: ProjectContext, query: AuditQuery) -> DataFrame:
@@ -142,14 +137,17 @@ def filtered_changes(tables: Tables, query: AuditQuery, ctx: ProjectContext | No
 
 
 def audit_query(tables: Tables, query: AuditQuery, store_rows: bool = True) -> AuditResult:
-    """Run the review query. An unknown project raises; a refused span gives 0 and empty sets."""
+    """Run the review query. An unknown project raises; a refused span gives 0 and empty sets.
+
+    With ``store_rows`` the filtered rows are computed once and checkpointed,
+    since the count, four facets and the page all read them; without it every
+    output is planned from the log on its own, which suits reading one output.
+    """
     ctx = resolve_project(tables, query.project_id, query.viewer)
     entries = query_entries(tables, ctx, query)
     rows = apply_change_filters(changes_from_entries(entries, tables, query.project_id), query)
-    stored = []
     if store_rows:
         rows = materialize(rows)
-        stored.append(rows)
     return AuditResult(
         context=ctx,
         rows=rows,
@@ -162,9 +160,4 @@ def audit_query(tables: Tables, query: AuditQuery, store_rows: bool = True) -> A
         instances=facets.facet_instances(rows),
         actions=facets.facet_actions(rows),
         page=paging.page(rows, query.page_size, query.page_number, query.direction),
-        stored=stored,
     )
-
-
-def with_params(query: AuditQuery, **changes) -> AuditQuery:
-    return replace(query, **changes)

@@ -165,7 +165,6 @@ def test_review_query_counts_facets_and_page(spark, small_project):
     assert [r.instance for r in result.instances.collect()] == [1, 3]
     assert [r.description for r in result.actions.collect()] == ["Create record", "Update record"]
     assert result.page.count() == 2
-    result.unpersist()
 
 
 def test_refused_span_gives_zero_and_empty_facets(spark, small_project):
