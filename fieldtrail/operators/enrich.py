@@ -3,9 +3,10 @@
 Plan shape, per project or for all projects at once::
 
     log scan (project, type, time and record filters pushed down)
-      -> group joins and viewer filter (stage one)
-      -> line generator and extraction (stage two, narrow)
-      -> distinct over the change columns          (the one shuffle)
+      -> group joins and viewer filter             (stage one)
+      -> hash-partition on (ts, record_id)         (the one shuffle)
+      -> line generator and extraction             (stage two, narrow)
+      -> distinct over the change columns          (reuses the partitioning)
       -> inner joins to fields, events and arms    (broadcast when small)
 
 The shuffle happens before extraction: entries are hash-partitioned on
