@@ -213,3 +213,24 @@ def test_review_view_columns_follow_project_flags(spark, small_project):
     assert row.url == "/app/DataEntry/index.php?pid=1&id=2&event_id=11&page=demo&instance=3&fldfocus=colour#colour-tr"
     plain = review_view(ct, 1, {"single_event": True, "single_arm": True})
     assert plain.columns == ["time", "user", "record", "instance", "field", "value", "action", "url"]
+
+
+def test_empty_log_gives_zero_and_empty_outputs(spark, small_project):
+    empty = small_project.with_audit_log(small_project.audit_log.limit(0))
+    result = audit_query(empty, AuditQuery(project_id=1, viewer="gina"))
+    assert result.total.first().total == 0
+    for df in (result.editors, result.forms, result.groups, result.events, result.arms,
+               result.instances, result.actions, result.page):
+        assert df.count() == 0
+    assert result.page.columns[:3] == ["ts", "log_user", "record_id"]
+    assert paging.number_rows(result.rows).count() == 0
+
+
+def test_command_line_lists_every_job(capsys):
+    from fieldtrail.__main__ import job_names, main
+
+    names = job_names()
+    assert {"audit_query", "build_change_table", "change_stream", "ingest_audit_log"} <= set(names)
+    assert "setting_for" not in names
+    main(["list"])
+    assert capsys.readouterr().out.split() == names
