@@ -31,3 +31,14 @@ def test_change_table_plan(spark):
     read = scan[scan.index("ReadSchema") :].splitlines()[0]
     assert "log_id" not in read
     assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_stored_clean_log_prunes_to_one_project(spark, small_project, scratch):
+    from fieldtrail.sources import log as logsrc
+
+    logsrc.ingest_audit_log(small_project, scratch)
+    clean = logsrc.with_clean_log(small_project, scratch)
+    plan = formatted_plan(change_table(clean, resolve_project(clean, 1)))
+    scan = plan[plan.index("status=clean") :]
+    filters = scan[scan.index("PartitionFilters") : scan.index("PushedFilters")]
+    assert "(project_id" in filters and "= 1)" in filters

@@ -234,3 +234,16 @@ def test_command_line_lists_every_job(capsys):
     assert "setting_for" not in names
     main(["list"])
     assert capsys.readouterr().out.split() == names
+
+
+def test_no_output_leaks_another_groups_data(spark, small_project, scratch):
+    from fieldtrail.plans import export
+
+    query = AuditQuery(project_id=1, viewer="gina", page_size=50)
+    result = audit_query(small_project, query)
+    assert {r.group_id for r in result.page.collect()} == {1}
+    assert [tuple(r) for r in result.groups.collect()] == [(1, "North")]
+    assert result.total.first().total == 3
+    for scope in ("all_pages", "everything"):
+        rows = export.export_csv(small_project, query, f"{scratch}/{scope}", scope=scope).collect()
+        assert {r.group_id for r in rows} == {1}
