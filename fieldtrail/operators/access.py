@@ -16,6 +16,11 @@ from fieldtrail.schemas import ENTRY_COLUMNS
 from fieldtrail.sources.log import ProjectContext, is_data_entry, record_groups
 from fieldtrail.sources.tables import Tables
 
+# Largest record-to-group lookup broadcast to every task: (record, group) pairs of a
+# few tens of bytes each, so at most some tens of megabytes. Larger lookups are
+# left to Spark, which sort-merges them (AQE splitting a hot record).
+BROADCAST_GROUP_ROWS = 1_000_000
+
 
 def _entry_filters(log: DataFrame, record: str | None, start: int | None, end: int | None) -> DataFrame:
     if record:
@@ -43,7 +48,8 @@ def project_entries(
     Not de-duplicated: repeated log rows stay, and a record with two group
     rows yields its saves twice. Every filter here is a plain comparison on a
     stored column, so it reaches the Parquet scan. When the project has no
-    groups, the group joins are left out of the plan altogether.
+    groups, the group joins are left out of the plan altogether; otherwise
+    the record-to-group lookup is broadcast when its counted size allows.
     """
     pid = F.lit(ctx.project_id)
     log = tables.audit_log.filter((F.col("project_id") == pid) & is_data_entry())
@@ -58,6 +64,9 @@ def project_entries(
     groups_of_records = record_groups(tables, ctx.project_id).select(
         F.col("record").alias("pk"), "group_id"
     )
+    if ctx.group_rows <= BROADCAST_GROUP_ROWS:
+        # Proven small by the count in ``resolve_project``: no shuffle of the log for this join.
+        groups_of_records = F.broadcast(groups_of_records)
     names = tables.access_groups.filter(F.col("project_id") == pid).select("group_id", "group_name")
     log = log.join(groups_of_records, "pk", "left").join(names, "group_id", "left")
     if ctx.viewer and ctx.viewer_group is not None:

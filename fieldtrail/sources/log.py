@@ -38,11 +38,15 @@ class ProjectContext:
     viewer: str | None = None
     viewer_known: bool = True
     viewer_group: int | None = None
+    group_rows: int = 0
 
 
 def resolve_project(tables: Tables, project_id: int, viewer: str | None = None) -> ProjectContext:
     """Look up the project's shard, whether it uses access groups, and the viewer's group.
 
+    Also counts the project's group rows in the data table, an upper bound on
+    the record-to-group lookup that stage one joins.
+
     Fails with ``UnknownProjectError`` naming the project when it has no row or
     its log shard name is null or empty.
     """
@@ -54,6 +58,9 @@ def resolve_project(tables: Tables, project_id: int, viewer: str | None = None)
         tables.access_groups.filter(F.col("project_id") == pid).agg(
             F.lit("groups").alias("name"), F.count(F.lit(1)).cast("string")
         ),
+        tables.record_data.filter((F.col("project_id") == pid) & (F.col("field_name") == F.lit(GROUP_FIELD))).agg(
+            F.lit("group_rows").alias("name"), F.count(F.lit(1)).cast("string")
+        ),
     ]
     if viewer:
         rights = tables.user_rights.filter((F.col("project_id") == pid) & (F.col("username") == F.lit(viewer)))
@@ -78,6 +85,7 @@ def resolve_project(tables: Tables, project_id: int, viewer: str | None = None)
         viewer=viewer or None,
         viewer_known=int(values["rights"]) > 0 if viewer else True,
         viewer_group=int(group) if viewer and group is not None else None,
+        group_rows=int(values.get("group_rows") or 0),
     )
 
 
