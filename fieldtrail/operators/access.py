@@ -68,6 +68,8 @@ def project_entries(
         # Proven small by the count in ``resolve_project``: no shuffle of the log for this join.
         groups_of_records = F.broadcast(groups_of_records)
     names = tables.access_groups.filter(F.col("project_id") == pid).select("group_id", "group_name")
+    if ctx.group_count <= BROADCAST_GROUP_ROWS:
+        names = F.broadcast(names)
     log = log.join(groups_of_records, "pk", "left").join(names, "group_id", "left")
     if ctx.viewer and ctx.viewer_group is not None:
         log = log.filter(F.col("group_id") == F.lit(ctx.viewer_group))

@@ -39,6 +39,7 @@ class ProjectContext:
     viewer_known: bool = True
     viewer_group: int | None = None
     group_rows: int = 0
+    group_count: int = 0
 
 
 def resolve_project(tables: Tables, project_id: int, viewer: str | None = None) -> ProjectContext:
@@ -86,6 +87,7 @@ def resolve_project(tables: Tables, project_id: int, viewer: str | None = None)
         viewer_known=int(values["rights"]) > 0 if viewer else True,
         viewer_group=int(group) if viewer and group is not None else None,
         group_rows=int(values.get("group_rows") or 0),
+        group_count=int(values["groups"]),
     )
 
 
