@@ -184,24 +184,25 @@ def fit_languages(documents: DataFrame, *, key: str = "doc_id", text: str = "tex
     The windows are spread over the whole text. Documents held out of learning
     and rows without a language or text are never used.
     """
-    usable = documents.where(~held_out(key, 5, 0) & F.col(language).isNotNull() & (F.length(text) > 0))
-    counts = usable.groupBy(language).count().toPandas().sort_values(language)
-    languages = counts[language].tolist()
+    usable = documents.where(~held_out(key, 5, 0) & F.col(language).isNotNull() & (F.length(text) > 0)) \
+        .select(F.xxhash64(key).alias("draw"), F.col(text).alias("text"), F.col(language).alias("language"))
+    counts = usable.groupBy("language").count().toPandas().sort_values("language")
+    languages = counts["language"].tolist()
     if not languages:
         return Network([UNKNOWN], fresh_weights(1))
     shares = documents.sparkSession.createDataFrame([(l, k, min(1.0, texts_per_language / n)) for k, (l, n) in enumerate(zip(languages, counts["count"]))],
-                                                    "l string, label int, share double")
+                                                    "language string, label int, share double")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, "text"):
             windows, owner = cut_windows(*text_bytes(batch.column(1)))
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             many = np.diff(first)
             rows = np.concatenate([a + np.unique(np.linspace(0, n - 1, min(n, windows_per_text)).astype(int)) for a, n in zip(first, many)])
             yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[owner[rows]]), pa.array([w.tobytes() for w in windows[rows]], pa.binary())], ["label", "bytes"])
 
-    draw = F.pmod(F.xxhash64(key), F.lit(1 << 20)) < F.col("share") * (1 << 20)
-    rows = usable.join(F.broadcast(shares), F.col(language) == F.col("l")).where(draw).select("label", text) \
+    drawn = F.pmod("draw", F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    rows = usable.join(F.broadcast(shares), "language").where(drawn).select("label", "text") \
         .mapInArrow(cut, "label int, bytes binary").toPandas().sort_values(["label", "bytes"])
     windows = np.frombuffer(b"".join(rows["bytes"]), np.uint8).reshape(-1, WINDOW)
     return train(windows, rows["label"].to_numpy(np.int64), languages)

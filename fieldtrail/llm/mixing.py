@@ -111,6 +111,7 @@ def repeat_by_mix(documents: DataFrame, *, key: str = "doc_id", text: str = "tex
     Documents without words are not taken. Rows that share a key are repeated
     alike, and a row without a key is not taken.
     """
-    taken = mix_sources(documents, key=key, text=text, source=source, **how).where("copies > 0").groupBy(key).agg(F.max("copies").alias("_copies"))
-    turns = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_turn")
-    return documents.join(taken, key).select(*documents.columns, turns).drop("_turn")
+    copies, turn = (name + "_" * max(map(len, documents.columns)) for name in ("copies", "turn"))  # longer than any column's name
+    taken = mix_sources(documents, key=key, text=text, source=source, **how).where("copies > 0").groupBy(key).agg(F.max("copies").alias(copies))
+    turns = F.explode(F.sequence(F.lit(1), F.col(copies))).alias(turn)
+    return documents.join(taken, key).select(*documents.columns, turns).drop(turn)

@@ -68,11 +68,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id",
     sample = usable.orderBy(F.xxhash64("k"), "label").limit(sample_rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, "text"):
             rows = text_statistics(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(rows))], ["label", "statistics"])
 
-    rows = documents.join(F.broadcast(sample), F.col(key) == F.col("k")).select("label", text) \
+    rows = documents.select(F.col(key).alias("k"), F.col(text).alias("text")).join(F.broadcast(sample), "k").select("label", "text") \
         .mapInArrow(measure, "label double, statistics array<double>").toPandas()
     values = np.array(rows["statistics"].tolist()).reshape(len(rows), len(STATISTICS))
     order = np.lexsort(np.column_stack([rows["label"].to_numpy(float), values]).T)  # the same trees whatever order the rows came in
