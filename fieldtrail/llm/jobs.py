@@ -7,8 +7,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtrail.llm.curve_neighbours import nearest_by_curves
+from fieldtrail.llm.inner_product import search_products
 from fieldtrail.llm.language_id import fit_languages, identify_languages
+from fieldtrail.llm.language_model import score_documents
 from fieldtrail.llm.mixing import mix_sources
+from fieldtrail.llm.page_text import extract_text
 from fieldtrail.llm.pieces import encode_documents
 from fieldtrail.llm.quality import fit_quality, score_quality
 from fieldtrail.llm.shingle_join import link_similar
@@ -54,3 +58,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word passages."""
     return link_similar(table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a subword lattice model and under plain word counts."""
+    return score_documents(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model").read_bytes(), folds=7, fold=2)
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest integer inner products of every hundredth embedding."""
+    return search_products(table(spark, folder, "embeddings"), count=10, every=100, scale=1024)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(table(spark, folder, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth one."""
+    return nearest_by_curves(table(spark, folder, "embeddings"), count=5, every=50)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -30,7 +31,8 @@ COARSE = " *[^ \n]+| +|\n"
 FINE = f" *(?:[{LETTERS}]+|[^ \n{LETTERS}]+)| +|\n"
 STEP = np.uint64(0xD6E8FEB86659FD93)
 CACHE_SIZE = 300_000
-CELLS = 1 << 19
+CELLS = 1 << 17
+LONG = 400
 UNIGRAM, BPE = 1, 2
 
 
@@ -150,6 +152,34 @@ def merged_lengths(found: np.ndarray, pieces: Pieces) -> np.ndarray:
     return out
 
 
+def merged_one(found: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """What ``merged_lengths`` gives, for one long string: the next merge comes from a queue instead of a scan."""
+    width, longest = found.shape[1:]
+    ids, after, before = found[0], [*range(1, width + 1)], [*range(-1, width - 1)]
+    queue: list[tuple[float, int, int]] = []
+
+    def offer(start: int) -> None:
+        middle = after[start] if start >= 0 else width
+        size = (after[middle] if middle < width else width + longest) - start
+        if size < longest and ids[start, size] >= 0:
+            heappush(queue, (-pieces.scores[ids[start, size]], start, size))
+
+    for start in range(width):
+        offer(start)
+    while queue:
+        _, start, size = heappop(queue)
+        middle = after[start]
+        if middle <= start or middle >= width or after[middle] != start + size:
+            continue  # one of the two has been merged since
+        after[start], after[middle] = after[middle], -1
+        if after[start] < width:
+            before[after[start]] = start
+            offer(start)
+        if before[start] >= 0:
+            offer(before[start])
+    return np.array([[end - start if end > 0 else 0 for start, end in enumerate(after)]])
+
+
 def spell(ids: np.ndarray, points: np.ndarray, sizes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """``ids`` with each -1 replaced by the bytes of its character, and the new number of ids in each string."""
     at = np.flatnonzero(ids < 0)
@@ -165,12 +195,12 @@ def spell(ids: np.ndarray, points: np.ndarray, sizes: np.ndarray, pieces: Pieces
 def encode_strings(strings: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """The ids of strings sorted by length, end to end, and how many each has; spaces are written as the space mark."""
     flat, counts, at = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
-    segment = merged_lengths if pieces.kind == BPE else best_lengths
     widths = np.fromiter(map(len, strings), np.int64, len(strings))
     while at < len(strings):
-        stop = min(int(np.searchsorted(widths, widths[at], side="right")), at + max(1, CELLS // int(widths[at])))
+        stop = min(int(np.searchsorted(widths, widths[at], side="right")), at + (max(1, CELLS // int(widths[at])) if widths[at] < LONG else 1))
         points = code_points(strings[at:stop])
         found = substring_ids(points, pieces)
+        segment = best_lengths if pieces.kind != BPE else merged_lengths if widths[at] < LONG else merged_one
         row, start = np.nonzero(lengths := segment(found, pieces))
         ids, sizes = found[row, start, lengths[row, start]], np.bincount(row, minlength=stop - at)
         if (ids < 0).any():
