@@ -173,6 +173,14 @@ def score_words(words: DataFrame, pieces: Pieces, weights: np.ndarray, ends: flo
     return words.mapInArrow(score, "hash long, count long, base double, model double")
 
 
+def commonest(words: DataFrame, size: int) -> DataFrame:
+    """The words above the least count, in steps of a ninth, that at most ``size`` words reach."""
+    step = F.floor(F.log2(F.col("count")) * 6)
+    steps = words.where("count > 0").groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # under 400 rows
+    reached = np.cumsum([r["count"] for r in steps]) <= size
+    return words.where("count > 0").where(step >= min([r.step for r, ok in zip(steps, reached) if ok], default=1000))
+
+
 def score_documents(documents: DataFrame, model: bytes, *, key: str = "doc_id", text: str = "text", folds: int = 7, fold: int = 2,
                     table_size: int = TABLE_SIZE, refinements: int = 1) -> DataFrame:
     """The log10 probability of every whole text: key, held_out, n_tokens, n_known, train_tokens, base_score, score.
@@ -180,7 +188,7 @@ def score_documents(documents: DataFrame, model: bytes, *, key: str = "doc_id",
     ``model`` is the content of a SentencePiece file, whose pieces and scores are
     used. Documents whose key falls in the held-out part are scored but not
     learned from. ``base_score`` is that of word counts with one added to each.
-    The commonest ``table_size`` tokens are looked up in a broadcast table, all
+    The commonest tokens, ``table_size`` at most, are looked up in a broadcast table, all
     others are joined. One row comes out for each row that goes in; a null text
     is an empty one, whose only token is the end.
     """
@@ -196,7 +204,7 @@ def score_documents(documents: DataFrame, model: bytes, *, key: str = "doc_id",
         weights, ends = normal_weights(piece_uses(known.where("word != x''"), pieces, weights), pieces, float(distinct))
     scored = materialize(score_words(words, pieces, weights, ends, tokens, distinct))
 
-    top = scored.orderBy(F.desc("count"), "hash").limit(table_size).toPandas()
+    top = commonest(scored, table_size).toPandas()
     top = top.assign(hash=top["hash"].to_numpy(np.int64).view(np.uint64)).sort_values("hash")
     table = documents.sparkSession.sparkContext.broadcast({c: top[c].to_numpy() for c in top.columns})
 
@@ -207,7 +215,7 @@ def score_documents(documents: DataFrame, model: bytes, *, key: str = "doc_id",
             hashes, owner = word_hashes(*text_bytes(batch.column(3)))
             hashes, owner = np.concatenate([hashes, np.full(many, END, np.uint64)]), np.concatenate([owner, np.arange(many)])
             place = np.minimum(np.searchsorted(common["hash"], hashes), len(common["hash"]) - 1)
-            hit = common["hash"][place] == hashes
+            hit = common["hash"][place] == hashes if len(common["hash"]) else np.zeros(len(hashes), bool)
             at, place = owner[hit], place[hit]
             sums = [np.bincount(at, common["count"][place] > 0, many), np.bincount(at, common["base"][place], many), np.bincount(at, common["model"][place], many)]
             rare, rare_owner = hashes[~hit], owner[~hit]
