@@ -26,8 +26,9 @@ QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
 
 # One "name = item" or "name is item" term; group 1 is the name, group 2 the literal or word.
 # Scanning left to right consumes each literal whole, so text inside a value that
-# looks like a term ("AND field_name = 'x'") is never read as one.
-TERM = r"(?is)(\w++)\s*+(?:=|\bis\b)\s*+(" + QUOTED + r"|\w++)"
+# looks like a term ("AND field_name = 'x'") is never read as one. A name starts
+# where a word does, so a long word is tried once and not from each of its letters.
+TERM = r"(?is)(?<!\w)(\w++)\s*+(?:=|\bis\b)\s*+(" + QUOTED + r"|\w++)"
 
 # The head of an INSERT up to the opening of its VALUES list; group 1 is the column list.
 INSERT_HEAD = r"(?is)^insert\s++into\s++[^\s(]++\s*+\(([^()']*+)\)\s*+values\s*+\("
@@ -73,7 +74,7 @@ def item_named(names: Column, items: Column, name: str) -> Column:
 def instance_number(item: Column) -> Column:
     """Repeat instance: NULL or absent means 1, otherwise the quoted or bare integer."""
     text = unquote(item)
-    number = F.when(text.rlike(r"^\s*[+-]?\d{1,9}\s*$"), F.trim(text).cast("int"))
+    number = F.when(text.rlike(r"^\s*+[+-]?\d++\s*+$"), F.trim(text).try_cast("int"))
     return F.coalesce(number, F.lit(1))
 
 
@@ -103,5 +104,5 @@ def insert_names(head: Column, rest: Column) -> Column:
 
 
 def insert_items(rest: Column) -> Column:
-    """The items of a VALUES list: literals with their quotes, or bare words."""
-    return F.regexp_extract_all(rest, F.lit(LISTED_ITEM), 1)
+    """The items of a clean VALUES list: literals with their quotes, or bare words; else null."""
+    return F.when(rest.rlike(VALUE_LIST), F.regexp_extract_all(rest, F.lit(LISTED_ITEM), 1))

@@ -3,8 +3,8 @@
 Comparisons of actions, editors and forms ignore case, accents and trailing
 spaces through Spark's ICU collations. Substring searches keep ``%`` and
 ``_`` as wildcards, so they fold both sides to lower case without accents and
-use ``LIKE``; the fold is a ``translate`` over letters whose canonical
-decomposition is an ASCII letter plus combining marks.
+use ``LIKE``; the fold removes combining marks and then translates letters whose
+canonical decomposition is a plain letter plus such marks.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 EQUALITY_COLLATION = "UNICODE_CI_AI_RTRIM"
 
 
-def _accent_fold_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
-    """Accented Latin letters and their lower-case ASCII base letters, by Unicode decomposition."""
+def _accent_fold_table(first: int = 0x00C0, last: int = 0x1FFF) -> tuple[str, str]:
+    """Accented Latin and Greek letters and their lower-case base letters, by Unicode decomposition."""
     accented, plain = [], []
     for code in range(first, last + 1):
         letter = chr(code)
         parts = unicodedata.normalize("NFD", letter)
-        if len(parts) > 1 and parts[0].isascii() and parts[0].isalpha():
+        if len(parts) > 1 and unicodedata.name(parts[0], "").startswith(("LATIN", "GREEK")):
             if all(unicodedata.combining(mark) for mark in parts[1:]):
                 accented.append(letter)
                 plain.append(parts[0].lower())
@@ -31,17 +31,18 @@ def _accent_fold_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, st
 
 
 ACCENTED, UNACCENTED = _accent_fold_table()
+MARKS = r"\p{Mn}+"
 
 
 def fold(text: Column) -> Column:
     """Lower case without accents, for matching that ignores both."""
-    return F.translate(F.lower(text), ACCENTED, UNACCENTED)
+    return F.translate(F.lower(F.regexp_replace(text, MARKS, "")), ACCENTED, UNACCENTED)
 
 
 def fold_literal(text: str) -> str:
     """The same fold applied to a parameter on the driver."""
     table = str.maketrans(ACCENTED, UNACCENTED)
-    return text.lower().translate(table)
+    return "".join(c for c in text if unicodedata.category(c) != "Mn").lower().translate(table)
 
 
 def collated_equals(column: Column, text: str) -> Column:
@@ -76,27 +77,29 @@ CONTROL_ESCAPES = {
 
 
 def _decode_token(token: Column) -> Column:
+    """The UTF-8 bytes that a token stands for, in hexadecimal."""
     decoded = None
     for escape, char in CONTROL_ESCAPES.items():
         condition = token == F.lit(escape)
         decoded = F.when(condition, F.lit(char)) if decoded is None else decoded.when(condition, F.lit(char))
+    text = decoded.when(token.startswith("\\") & (F.length(token) == 2), F.substring(token, 2, 1)).otherwise(token)
     return (
-        decoded.when(token.rlike(r"^\\[0-7]"), F.chr(F.conv(F.substring(token, 2, 3), 8, 10).cast("long")))
-        .when(token.rlike(r"^\\x[0-9A-Fa-f]"), F.chr(F.conv(F.substring(token, 3, 2), 16, 10).cast("long")))
-        .when(token.startswith("\\") & (F.length(token) == 2), F.substring(token, 2, 1))
-        .otherwise(token)
+        F.when(token.rlike(r"^\\[0-7]"), F.right(F.concat(F.lit("0"), F.conv(F.substring(token, 2, 3), 8, 16)), F.lit(2)))
+        .when(token.rlike(r"^\\x[0-9A-Fa-f]"), F.lpad(F.substring(token, 3, 2), 2, "0"))
+        .otherwise(F.hex(text.cast("binary")))
     )
 
 
 def decode_escapes(value: Column) -> Column:
     """Undo C-style backslash escapes left to right; ``''`` stays two quotes, null stays null.
 
-    Octal and hex escapes give the character with that byte value. Values
+    Octal and hex escapes give that byte, so several can spell one character in UTF-8;
+    bytes that spell none become the replacement character. Values
     without a backslash are returned as they are; the others go through an
     interpreted ``transform``, so apply this to displayed rows, late in a plan.
     """
     tokens = F.regexp_extract_all(value, F.lit(ESCAPE_TOKEN), 0)
-    decoded = F.array_join(F.transform(tokens, _decode_token), "")
+    decoded = F.make_valid_utf8(F.unhex(F.array_join(F.transform(tokens, _decode_token), "")).cast("string"))
     return F.when(value.contains("\\"), decoded).otherwise(value)
 
 
