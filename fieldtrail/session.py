@@ -37,11 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is the session's ``spark.checkpoint.dir``. When that is unset, the
     folder ``_checkpoints`` under the session's warehouse directory is used,
-    since clusters keep the warehouse on storage every executor reaches.
+    since clusters keep the warehouse on storage every executor reaches; on a
+    cluster whose warehouse is a local folder that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{warehouse}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -63,7 +63,7 @@ def resolve_project(tables: Tables, project_id: int, viewer: str | None = None)
             F.lit("group_rows").alias("name"), F.count(F.lit(1)).cast("string")
         ),
     ]
-    if viewer:
+    if viewer is not None:
         rights = tables.user_rights.filter((F.col("project_id") == pid) & (F.col("username") == F.lit(viewer)))
         facts += [
             rights.agg(F.lit("rights").alias("name"), F.count(F.lit(1)).cast("string")),
@@ -83,9 +83,9 @@ def resolve_project(tables: Tables, project_id: int, viewer: str | None = None)
         log_event_table=shard,
         uses_groups=int(values["groups"]) > 0,
         require_change_reason=values.get("reason") == "1",
-        viewer=viewer or None,
-        viewer_known=int(values["rights"]) > 0 if viewer else True,
-        viewer_group=int(group) if viewer and group is not None else None,
+        viewer=viewer,
+        viewer_known=int(values["rights"]) > 0 if viewer is not None else True,
+        viewer_group=int(group) if group is not None else None,
         group_rows=int(values.get("group_rows") or 0),
         group_count=int(values["groups"]),
     )
@@ -110,7 +110,7 @@ def data_entries(log: DataFrame) -> DataFrame:
 def parse_group_id(value: Column) -> Column:
     """A group id stored as text: a base-10 integer after trimming blanks, else null."""
     text = F.trim(value)
-    return F.when(text.rlike(r"^[+-]?[0-9]{1,10}$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]++$"), text.try_cast("int"))
 
 
 def group_rows(record_data: DataFrame) -> DataFrame:
@@ -152,14 +152,6 @@ INGEST_CHECKS = ("null_ts", "invalid_ts", "unknown_project")
 CLEAN_LOG_COLUMNS = [f.name for f in schemas.AUDIT_LOG.fields] + ["ts_time"]
 
 
-def clean_log_path(root: str, version: str) -> str:
-    return f"{version_path(root, version)}/status=clean"
-
-
-def quarantine_path(root: str, version: str) -> str:
-    return f"{version_path(root, version)}/status=quarantine"
-
-
 def ingest_audit_log(tables: Tables, root: str, partitions: int | None = None) -> str:
     """Clean the raw log and store it, partitioned by project, beside a quarantine.
 
@@ -213,15 +205,21 @@ def _published(spark, root: str) -> str:
     return version
 
 
+def _read_status(spark, root: str, status: str) -> DataFrame:
+    """The rows of one status in the newest published run; its schema holds when there are none."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.AUDIT_LOG.fields)
+    stored = spark.read.schema(f"{columns}, ts_time timestamp_ntz, failed_check string, status string")
+    return stored.parquet(version_path(root, _published(spark, root))).filter(F.col("status") == F.lit(status))
+
+
 def read_clean_log(spark, root: str) -> DataFrame:
     """The newest published clean log with the audit-log columns in their declared order."""
-    return spark.read.parquet(clean_log_path(root, _published(spark, root))).select(*CLEAN_LOG_COLUMNS)
+    return _read_status(spark, root, "clean").select(*CLEAN_LOG_COLUMNS)
 
 
 def read_quarantine(spark, root: str) -> DataFrame:
     """Log rows that failed a check in the newest published run, with the name of the check."""
-    path = quarantine_path(root, _published(spark, root))
-    return spark.read.parquet(path).select(*CLEAN_LOG_COLUMNS, "failed_check")
+    return _read_status(spark, root, "quarantine").select(*CLEAN_LOG_COLUMNS, "failed_check")
 
 
 def with_clean_log(tables: Tables, root: str) -> Tables:

@@ -39,6 +39,5 @@ def test_stored_clean_log_prunes_to_one_project(spark, small_project, scratch):
     logsrc.ingest_audit_log(small_project, scratch)
     clean = logsrc.with_clean_log(small_project, scratch)
     plan = formatted_plan(change_table(clean, resolve_project(clean, 1)))
-    scan = plan[plan.index("status=clean") :]
-    filters = scan[scan.index("PartitionFilters") : scan.index("PushedFilters")]
+    filters = next(line for line in plan.splitlines() if "PartitionFilters" in line and "clean" in line)
     assert "(project_id" in filters and "= 1)" in filters
