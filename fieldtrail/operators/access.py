@@ -59,7 +59,7 @@ def project_entries(
             "group_name", F.lit(None).cast("string")
         )
         return _as_entries(log)
-    if ctx.viewer and not ctx.viewer_known:
+    if not ctx.viewer_known:
         log = log.filter(F.lit(False))
     groups_of_records = record_groups(tables, ctx.project_id).select(
         F.col("record").alias("pk"), "group_id"
@@ -71,7 +71,7 @@ def project_entries(
     if ctx.group_count <= BROADCAST_GROUP_ROWS:
         names = F.broadcast(names)
     log = log.join(groups_of_records, "pk", "left").join(names, "group_id", "left")
-    if ctx.viewer and ctx.viewer_group is not None:
+    if ctx.viewer_group is not None:
         log = log.filter(F.col("group_id") == F.lit(ctx.viewer_group))
     return _as_entries(log)
 
@@ -114,7 +114,7 @@ def visible_entries(
 
 def visible_to(changes: DataFrame, ctx: ProjectContext) -> DataFrame:
     """Limit rows carrying ``group_id`` to what the context's viewer may see."""
-    if not ctx.uses_groups or not ctx.viewer:
+    if not ctx.uses_groups or ctx.viewer is None:
         return changes
     if not ctx.viewer_known:
         return changes.filter(F.lit(False))

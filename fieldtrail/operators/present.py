@@ -70,7 +70,6 @@ def label_dimensions(
     )
 
 
-DATE_ORDERS = {"YMD": "yyyy-MM-dd", "MDY": "MM-dd-yyyy", "DMY": "dd-MM-yyyy"}
 
 
 @dataclass(frozen=True)
@@ -85,9 +84,12 @@ class TimeStyle:
 def time_text(ts: Column, style: TimeStyle = TimeStyle()) -> Column:
     """Packed ``ts`` as text; export layout gives '' for null and null for impossible times."""
     moment = packed_time(ts)
+    written = moment.cast("string")  # yyyy-MM-dd HH:mm:ss, whatever the session's zone
     if style.pattern == "export":
-        return F.when(ts.isNull(), F.lit("")).otherwise(F.date_format(moment, "yyyy-MM-dd HH:mm:ss"))
-    text = F.date_format(moment, DATE_ORDERS[style.date_order.upper()] + " HH:mm")
+        return F.when(ts.isNull(), F.lit("")).otherwise(written)
+    parts = {"Y": F.substring(written, 1, 4), "M": F.substring(written, 6, 2), "D": F.substring(written, 9, 2)}
+    day = F.concat(parts[style.date_order.upper()[0]], *(c for p in style.date_order.upper()[1:] for c in (F.lit("-"), parts[p])))
+    text = F.concat(day, F.substring(written, 11, 6))
     if style.twelve_hour:
         suffix = F.when(F.hour(moment) < 12, F.lit(" am")).otherwise(F.lit(" pm"))
         text = F.concat(text, suffix)

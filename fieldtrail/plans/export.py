@@ -29,7 +29,7 @@ def export_rows(tables: Tables, query: AuditQuery, scope: str = "current_page")
     if scope not in EXPORT_SCOPES:
         raise ValueError(f"scope must be one of {EXPORT_SCOPES}, not {scope!r}")
     if scope == "everything":
-        query = query.without_user_filters()
+        query = query.without_user_filters()  # newest first
     rows = filtered_changes(tables, query)
     if scope == "current_page":
         return paging.page(rows, query.page_size, query.page_number, query.direction)

@@ -169,15 +169,9 @@ def one_row_values(frames: list[DataFrame]) -> dict[str, str | None]:
     return {row["name"]: row["value"] for row in union.collect()}
 
 
-_SETTINGS: dict[tuple[str, str], Setting] = {}
-
-
 def setting_for(spark: SparkSession, folder: str) -> tuple[Tables, Setting]:
     tables = load_tables(spark, folder)
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _SETTINGS:
-        _SETTINGS[key] = replace(pick_setting(tables), folder=folder)
-    return tables, _SETTINGS[key]
+    return tables, replace(pick_setting(tables), folder=folder)
 
 
 def review_query(s: Setting, **extra) -> AuditQuery:
@@ -196,23 +190,12 @@ def review_query(s: Setting, **extra) -> AuditQuery:
     return AuditQuery(**base)
 
 
-_CONTEXTS: dict[tuple, logsrc.ProjectContext] = {}
-
-
-def _context(tables: Tables, s: Setting, viewer: str | None) -> logsrc.ProjectContext:
-    """The project context for the picked project, resolved once per session, folder and viewer."""
-    key = (tables.spark.sparkContext.applicationId, s.folder, s.project_id, viewer)
-    if key not in _CONTEXTS:
-        _CONTEXTS[key] = logsrc.resolve_project(tables, s.project_id, viewer)
-    return _CONTEXTS[key]
-
-
 def _viewer_context(tables: Tables, s: Setting) -> logsrc.ProjectContext:
-    return _context(tables, s, s.viewer)
+    return logsrc.resolve_project(tables, s.project_id, s.viewer)
 
 
 def _open_context(tables: Tables, s: Setting) -> logsrc.ProjectContext:
-    return _context(tables, s, None)
+    return logsrc.resolve_project(tables, s.project_id, None)
 
 
 def _open_changes(spark: SparkSession, folder: str) -> tuple[Tables, Setting, DataFrame]:
@@ -248,7 +231,7 @@ def change_table_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def change_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_state_dir(spark, "change_stream")
     query = streaming.start_change_stream(
-        spark, folder, f"{root}/changes", f"{root}/progress", file_pattern="audit_log.parquet"
+        spark, f"{folder.rstrip('/')}/audit_log.parquet*", f"{root}/changes", f"{root}/progress"
     )
     query.awaitTermination()
     return streaming.read_stream_output(spark, f"{root}/changes")
@@ -589,6 +572,24 @@ def approx_distinct_records_changed(spark: SparkSession, folder: str) -> DataFra
     return reports.approx_distinct_records_changed(load_tables(spark, folder))
 
 
+def stale_records(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.stale_records(load_tables(spark, folder))
+
+
+def reason_coverage_by_editor(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.reason_coverage_by_editor(load_tables(spark, folder))
+
+
+def edits_outside_group(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.edits_outside_group(load_tables(spark, folder))
+
+
+def record_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole history of the review project's most-saved record."""
+    tables, s = setting_for(spark, folder)
+    return reports.record_timeline(tables, _open_context(tables, s), s.record or "")
+
+
 def approx_distinct_editors(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_editors(load_tables(spark, folder))
 

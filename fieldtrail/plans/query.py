@@ -70,11 +70,11 @@ class AuditQuery:
         )
 
     def without_user_filters(self) -> "AuditQuery":
-        """The same project, viewer, order and exclusion, with every other filter and paging cleared."""
+        """The same project, viewer and exclusion, newest first, with every other filter and paging cleared."""
         return AuditQuery(
             project_id=self.project_id,
             viewer=self.viewer,
-            direction=self.direction,
+            direction="desc",
             exclude_regex=self.exclude_regex,
             page_size=self.page_size,
         )

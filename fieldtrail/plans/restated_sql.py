@@ -57,7 +57,7 @@ record_groups AS (
   SELECT DISTINCT project_id, record, TRY_CAST(trim(value) AS INTEGER) AS group_id
   FROM record_data
   WHERE field_name = '__GROUPID__'
-    AND regexp_full_match(trim(value), '[+-]?[0-9]{1,10}')
+    AND regexp_full_match(trim(value), '[+-]?[0-9]+')
     AND TRY_CAST(trim(value) AS INTEGER) IS NOT NULL
 ),
 saves AS (
@@ -197,7 +197,7 @@ def _parse_chain(prefix: str, source: str) -> str:
   SELECT * EXCLUDE (toks, icols, ibody, t_field, t_value, t_inst, inames, iitems, iok, f_item, v_item, i_item),
     CASE WHEN verb = 'UPDATE' AND v_item IS NULL THEN NULL ELSE @UQF@ END AS field_name,
     CASE WHEN verb = 'DELETE' THEN '' ELSE @UQV@ END AS value,
-    coalesce(CASE WHEN regexp_full_match(@UQI@, '\\s*[+-]?[0-9]{1,9}\\s*')
+    coalesce(CASE WHEN regexp_full_match(@UQI@, '\\s*[+-]?[0-9]+\\s*')
                   THEN TRY_CAST(trim(@UQI@) AS INTEGER) END, 1) AS instance
   FROM @P@_raw
 )""",
