@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldtrail.llm.texts import slices
 
@@ -49,10 +50,11 @@ def lengths(tokenizer, strings: list[bytes]) -> Iterable[int]:
     return map(len, tokenizer.encode_batch([s.decode() for s in strings], add_special_tokens=False))
 
 
-def frequent_lengths(documents: DataFrame, definition: str, text: str, texts: int, size: int) -> dict[bytes, int]:
-    """Token counts of the commonest strings in a few texts: at most ``size`` entries.
+def frequent_lengths(documents: DataFrame, definition: str, key: str, text: str, texts: int, size: int) -> dict[bytes, int]:
+    """Token counts of the commonest strings in about ``texts`` texts: at most ``size`` entries.
 
-    This only decides which lengths are looked up instead of computed.
+    The texts are picked by a hash of their key, so one task gets a few thousand
+    whatever the table's size. This only decides which lengths are looked up instead of computed.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +66,9 @@ def frequent_lengths(documents: DataFrame, definition: str, text: str, texts: in
         counts = lengths(load_tokenizer(definition), common)
         yield pa.RecordBatch.from_arrays([pa.array(common, pa.binary()), pa.array(counts, pa.int64())], ["string", "length"])
 
-    rows = documents.select(text).limit(texts).coalesce(1).mapInArrow(count, "string binary, length long").collect()
+    share = int(min(1.0, texts / max(1, documents.count())) * (1 << 30))
+    picked = documents.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < share).select(text).repartition(1)
+    rows = picked.mapInArrow(count, "string binary, length long").collect()
     return {bytes(r.string): r.length for r in rows}
 
 
@@ -80,7 +84,7 @@ def count_tokens(documents: DataFrame, definition: str, *, key: str = "doc_id",
     if not drops_white_space(definition):
         raise ValueError("this tokenizer keeps white space, so its counts don't add up over separate strings")
     spark = documents.sparkSession
-    table = spark.sparkContext.broadcast(frequent_lengths(documents, definition, text, table_texts, table_size))
+    table = spark.sparkContext.broadcast(frequent_lengths(documents, definition, key, text, table_texts, table_size))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, frequent = load_tokenizer(definition), table.value
