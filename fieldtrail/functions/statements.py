@@ -42,6 +42,15 @@ LISTED_ITEM = r"(" + VALUE_ITEM + r")\s*+[,)]"
 # What follows the head: exactly a comma-separated item list, its closing parenthesis, an optional ';'.
 VALUE_LIST = r"(?s)^\s*+(?:" + VALUE_ITEM + r")(?:\s*+,\s*+(?:" + VALUE_ITEM + r"))*+\s*+\)\s*+;?\s*+$"
 
+# A DELETE of a whole record: its WHERE holds a project and a record term, in either order, and nothing else.
+_EQUALS = r"\s*+=\s*+(?:" + QUOTED + r"|\w++)"
+RECORD_DELETE = (
+    r"(?is)^delete\s++from\s++\S++\s++where\s++(?:"
+    + r"project_id" + _EQUALS + r"\s++and\s++record" + _EQUALS
+    + r"|record" + _EQUALS + r"\s++and\s++project_id" + _EQUALS
+    + r")\s*+;?\s*+$"
+)
+
 # The three statement verbs that change data.
 CHANGE_VERBS = ["INSERT", "UPDATE", "DELETE"]
 
@@ -52,6 +61,11 @@ def statement_verb(statement: Column) -> Column:
     return F.when(verb.isin(CHANGE_VERBS), verb)
 
 
+def deletes_record(statement: Column) -> Column:
+    """True for a line that deletes a whole record instead of one field."""
+    return statement.rlike(RECORD_DELETE)
+
+
 def unquote(item: Column) -> Column:
     """An item without its outer quotes; a bare ``NULL`` becomes null; other words stay."""
     quoted = item.startswith("'") & (F.length(item) >= 2)

@@ -70,9 +70,11 @@ def evaluate_once(df: DataFrame, *exprs) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*exprs))))
 
 
-def with_parts(classified: DataFrame) -> DataFrame:
+def with_parts(classified: DataFrame, removed_value: bool = False) -> DataFrame:
     """Add ``field_name``, ``value`` and ``instance`` read from each classified line.
 
+    With ``removed_value`` a column of that name holds the value that a DELETE names, if any.
+
     Lines that cannot be read get a null ``field_name``; a bad line never fails the job.
     Each pattern scans a line once: INSERT lines are split into a short head
     (with the column list) and their VALUES items, UPDATE and DELETE lines into
@@ -102,11 +104,13 @@ def with_parts(classified: DataFrame) -> DataFrame:
     )
     value = F.when(verb == F.lit("DELETE"), F.lit("")).otherwise(S.unquote(value_item))
     instance = S.instance_number(S.item_named(names, items, "instance"))
+    removed = F.when(verb == F.lit("DELETE"), S.unquote(value_item)).alias("removed_value")
     return pairs.select(
         *classified.columns,
         field.alias("field_name"),
         value.alias("value"),
         instance.alias("instance"),
+        *([removed] if removed_value else []),
     )
 
 
@@ -146,12 +150,12 @@ def unparsed_statements(log: DataFrame) -> DataFrame:
     return lines.filter(missing).select("log_id", "project_id", "line_no", "verb", "statement")
 
 
-def extract_changes(entries: DataFrame, key_field: str = KEY_FIELD) -> DataFrame:
+def extract_changes(entries: DataFrame, key_field: str = KEY_FIELD, removed_value: bool = False) -> DataFrame:
     """Every entry's lines as field changes, keeping the entry's other columns.
 
     Drops unreadable lines and changes to the record-id field; the statement
-    text itself is not carried on.
+    text itself is not carried on. ``removed_value`` adds the value that a DELETE names.
     """
     lines = classify(explode_lines(entries))
-    changes = readable(with_parts(lines)).filter(F.col("field_name") != F.lit(key_field))
+    changes = readable(with_parts(lines, removed_value)).filter(F.col("field_name") != F.lit(key_field))
     return changes.drop("statement", "verb")

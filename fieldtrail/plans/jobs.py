@@ -16,16 +16,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtrail import schemas
 from fieldtrail.operators import access, extract, facets, filters, paging, present, profile
 from fieldtrail.operators.enrich import change_table as project_change_table
 from fieldtrail.operators.enrich import dropped_changes as project_dropped_changes
 from fieldtrail.operators.enrich import field_changes as project_field_changes
 from fieldtrail.operators.enrich import field_history, most_changed_field
-from fieldtrail.plans import build, export, reports
+from fieldtrail.plans import build, export, replay, reports, viewers
 from fieldtrail.plans.query import AuditQuery, audit_query as run_audit_query, filtered_changes, query_entries
 from fieldtrail.session import fresh_state_dir
 from fieldtrail.sources import log as logsrc
-from fieldtrail.sources.tables import Tables, load_tables
+from fieldtrail.sources.tables import Tables, load_tables, table_path
 from fieldtrail.streaming import change_stream as streaming
 
 # Fields that record monitoring status and form versions: housekeeping, not data.
@@ -38,6 +39,7 @@ RECENT_SINCE = 20240101000000
 RANGE_START = 202403010000
 RANGE_END = 202403311530
 RANGE_MAX_DAYS = 31
+LOCK_TIME = 20240630235959
 REVIEW_NOW = datetime(2024, 12, 31, 12, 0, 0)
 RECENT_PERIOD = "month"
 ACTION_TEXT = "update record "
@@ -604,3 +606,34 @@ def field_change_history(spark: SparkSession, folder: str) -> DataFrame:
     changes = project_change_table(tables, _open_context(tables, s), record=s.record)
     field = most_changed_field(changes, s.record) if s.record else None
     return field_history(changes, s.record or "", field or "")
+
+
+# --- values over time, and what each viewer may see ---------------------------------
+
+
+def changes_with_old_value(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.changes_with_old_value(load_tables(spark, folder))
+
+
+def data_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The data as it stood at the end of June 2024."""
+    return replay.data_as_of(load_tables(spark, folder), LOCK_TIME)
+
+
+def audit_trail_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.audit_trail_gaps(load_tables(spark, folder))
+
+
+def field_correction_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.field_correction_rates(load_tables(spark, folder))
+
+
+def viewer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the review project's viewer may see, in all projects."""
+    tables, s = setting_for(spark, folder)
+    return viewers.viewer_changes(tables, s.viewer)
+
+
+def changes_since_last_review(spark: SparkSession, folder: str) -> DataFrame:
+    visits = spark.read.schema(schemas.REVIEW_VISITS).parquet(table_path(folder, "review_visits"))
+    return viewers.changes_since_visit(load_tables(spark, folder), visits)

@@ -94,6 +94,14 @@ GROUP_USERS = T.StructType(
     ]
 )
 
+REVIEW_VISITS = T.StructType(
+    [
+        T.StructField("project_id", T.IntegerType()),
+        T.StructField("username", T.StringType()),
+        T.StructField("visited_ts", T.LongType()),
+    ]
+)
+
 INPUT_SCHEMAS = {
     "audit_log": AUDIT_LOG,
     "record_data": RECORD_DATA,
