@@ -1,8 +1,11 @@
 """Values over time and viewers' changes, on short made-up logs with the expected rows written out."""
 
+from pyspark.sql import functions as F
+
 from fieldtrail import schemas
 from fieldtrail.plans import replay, viewers
-from tests.conftest import log_row, make_tables
+from fieldtrail.sources.tables import load_tables
+from tests.conftest import data_dir, log_row, make_tables
 
 
 def insert(field, value, record="1"):
@@ -138,3 +141,37 @@ def test_changes_since_visit_start_after_the_latest_visit(spark, small_project):
 def test_viewer_changes_read_from_sql(spark, small_project):
     viewers.register_viewer_changes(small_project, "hugo", "hugos_changes")
     assert spark.sql("SELECT DISTINCT viewer, record_id FROM hugos_changes").collect() == [("hugo", "2")]
+
+
+def test_replay_agrees_with_a_step_by_step_replay(spark):
+    """Old values and standing values of a whole log against a plain loop over its changes."""
+    tables = load_tables(spark, f"{data_dir()}/sf0.001")
+    saves = replay.distinct_saves(tables)
+    changes = replay.ordered_changes(saves, tables).withColumn("value", F.coalesce("removed_value", "value"))
+    changes = changes.withColumn("entered", replay.entered(F.col("value")))
+    steps = [(tuple(r.saved_at), r) for r in changes.collect()]
+    steps += [(tuple(r.deleted_at), r) for r in replay.record_deletions(saves).collect()]
+    steps.sort(key=lambda step: tuple(-1 if part is None else part for part in step[0]))
+    before, standing_now, expected_old = {}, {}, {}
+    for (_, log_id, line_no), r in steps:
+        if "deleted_at" in r:
+            for fields in (before, standing_now):
+                for key in [k for k in fields if k[:2] == (r._project, r._record)]:
+                    del fields[key]
+            continue
+        key = (r.project_id, r.record_id, r.event_id, r.field_name, r.instance)
+        removes = r.verb == "DELETE"
+        named = r.removed_value is not None
+        expected_old[log_id, line_no] = r.removed_value if r.is_checkbox else before.get(key)
+        before[key] = None if removes else r.value
+        items = standing_now.setdefault(key, set())
+        if not r.is_checkbox or r.verb == "UPDATE" or (removes and not named):
+            items.clear()
+        if not removes and r.entered is not None:
+            items.add(r.entered)
+        elif removes and r.is_checkbox:
+            items.discard(r.entered)
+    old = {(r.log_id, r.line_no): r.old_value for r in replay.changes_with_old_value(tables).collect()}
+    assert old == expected_old
+    stands = {tuple(r) for r in replay.data_as_of(tables).collect()}
+    assert stands == {(*key, item) for key, items in standing_now.items() for item in items}
