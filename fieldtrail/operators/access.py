@@ -21,6 +21,10 @@ from fieldtrail.sources.tables import Tables
 # left to Spark, which sort-merges them (AQE splitting a hot record).
 BROADCAST_GROUP_ROWS = 1_000_000
 
+# How many tasks share the saves of one record, or those without a record, when all projects are read.
+RECORD_SALTS = 32
+SPREAD_KEYS = ["project_id", "pk", "_salt"]
+
 
 def _entry_filters(log: DataFrame, record: str | None, start: int | None, end: int | None) -> DataFrame:
     if record:
@@ -80,25 +84,30 @@ def all_entries(tables: Tables) -> DataFrame:
     """Data-saving log rows of every project with a usable log shard, with group columns, unrestricted.
 
     Keeps ``project_id``. Group columns are null in projects without access
-    groups. Dimension sides are small per project; AQE broadcasts them when
-    their measured size allows and otherwise shuffles, splitting skewed keys.
+    groups. The statement text is shuffled once, by record and a salt taken from
+    the save time (``_salt``, below ``RECORD_SALTS``), so a busy record is
+    spread. The narrow record-to-group lookup is repeated for each salt and
+    joins on the same keys, and so can a later distinct that includes them.
     """
     usable = tables.projects.filter(
         F.col("log_event_table").isNotNull() & (F.col("log_event_table") != F.lit(""))
     ).select("project_id")
-    grouped = tables.access_groups.select("project_id").distinct().withColumn("_uses_groups", F.lit(True))
-    groups_of_records = record_groups(tables).select("project_id", F.col("record").alias("pk"), "group_id")
+    grouped = tables.access_groups.select("project_id").distinct()
     names = tables.access_groups.select("project_id", "group_id", "group_name")
+    groups_of_records = (
+        record_groups(tables)
+        .join(grouped, "project_id", "left_semi")
+        .join(names, ["project_id", "group_id"], "left")
+        .select("project_id", F.col("record").alias("pk"), "group_id", "group_name",
+                F.explode(F.sequence(F.lit(0), F.lit(RECORD_SALTS - 1))).alias("_salt"))
+    )
     log = (
         tables.audit_log.filter(is_data_entry())
-        .join(usable, "project_id", "left_semi")
-        .join(grouped, "project_id", "left")
-        .join(groups_of_records, ["project_id", "pk"], "left")
-        .withColumn("group_id", F.when(F.col("_uses_groups"), F.col("group_id")))
-        .join(names, ["project_id", "group_id"], "left")
-        .drop("_uses_groups")
+        .join(F.broadcast(usable), "project_id", "left_semi")  # one number for each project
+        .withColumn("_salt", F.pmod(F.xxhash64("ts"), F.lit(RECORD_SALTS)).cast("int"))
+        .repartition(*SPREAD_KEYS)
     )
-    return _as_entries(log)
+    return _as_entries(log.join(groups_of_records, SPREAD_KEYS, "left"))
 
 
 def visible_entries(

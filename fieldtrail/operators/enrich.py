@@ -108,8 +108,9 @@ def changes_from_entries(entries: DataFrame, tables: Tables, project_id: int) ->
 
 def all_changes(tables: Tables) -> DataFrame:
     """The unrestricted change table of every project with a usable shard, with ``project_id`` first."""
-    entries = all_entries(tables).select("project_id", *ENTRY_COLUMNS).repartition("project_id", *SPREAD_KEYS)
-    changes = extract_changes(entries).select("project_id", *EXTRACTED_COLUMNS).distinct()
+    # The salt hangs on the time alone, so it leaves the distinct exact and lets it reuse the entries' partitioning.
+    entries = all_entries(tables).select("project_id", "_salt", *ENTRY_COLUMNS)
+    changes = extract_changes(entries).select("project_id", "_salt", *EXTRACTED_COLUMNS).distinct()
     return attach_metadata(changes, tables).select("project_id", *CHANGE_COLUMNS)
 
 
@@ -130,7 +131,7 @@ def field_changes(
 
 def all_field_changes(tables: Tables) -> DataFrame:
     """Stage two for every project with a usable shard, unrestricted, with ``project_id``."""
-    entries = all_entries(tables).select("project_id", *ENTRY_COLUMNS).distinct()
+    entries = all_entries(tables).select("project_id", "_salt", *ENTRY_COLUMNS).distinct()
     return extract_changes(entries).select("project_id", *FIELD_CHANGE_COLUMNS)
 
 

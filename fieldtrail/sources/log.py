@@ -180,7 +180,7 @@ def ingest_audit_log(tables: Tables, root: str, partitions: int | None = None) -
         .dropDuplicates(["project_id", "_salt", "log_id"])
         .drop("_salt")
         .withColumn("ts_time", packed_time(F.col("ts")))
-        .join(known, "project_id", "left")
+        .join(F.broadcast(known), "project_id", "left")  # one number for each project
     )
     failed = (
         F.when(F.col("ts").isNull(), F.lit("null_ts"))

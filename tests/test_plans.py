@@ -4,10 +4,12 @@ import contextlib
 import io
 import os
 
-from fieldtrail.operators.enrich import change_table
+from fieldtrail.operators.enrich import all_changes, change_table
+from fieldtrail.plans.build import stored_changes
 from fieldtrail.sources.log import resolve_project
 from fieldtrail.sources.tables import load_tables
 from tests.conftest import data_dir
+from tests.test_reports import rows
 
 
 def formatted_plan(df):
@@ -41,3 +43,18 @@ def test_stored_clean_log_prunes_to_one_project(spark, small_project, scratch):
     plan = formatted_plan(change_table(clean, resolve_project(clean, 1)))
     filters = next(line for line in plan.splitlines() if "PartitionFilters" in line and "clean" in line)
     assert "(project_id" in filters and "= 1)" in filters
+
+
+def test_all_projects_shuffle_the_log_text_once(spark, small_project):
+    """Without any broadcast by size, one exchange carries the statements; the lookup and the distinct reuse it."""
+    expected = rows(change_table(small_project, resolve_project(small_project, 1)))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for changes in (all_changes(small_project), stored_changes(small_project)):
+            exchanges = formatted_plan(changes).split("\n\n")
+            carrying = [e for e in exchanges if ") Exchange" in e and "sql_log" in e]
+            assert len(carrying) == 1, carrying
+            assert rows(changes.drop("project_id")) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
