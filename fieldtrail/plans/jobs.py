@@ -24,6 +24,7 @@ from fieldtrail.operators.enrich import field_changes as project_field_changes
 from fieldtrail.operators.enrich import field_history, most_changed_field
 from fieldtrail.plans import build, export, replay, reports, viewers
 from fieldtrail.plans.query import AuditQuery, audit_query as run_audit_query, filtered_changes, query_entries
+from fieldtrail.plans.sql_review import register_review_functions
 from fieldtrail.session import fresh_state_dir
 from fieldtrail.sources import log as logsrc
 from fieldtrail.sources.tables import Tables, load_tables, table_path
@@ -215,6 +216,15 @@ def ingest_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     return logsrc.read_clean_log(spark, root)
 
 
+def review_from_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """A page of the first usable project's changes, asked for in one SQL statement."""
+    tables = load_tables(spark, folder)
+    register_review_functions(tables)
+    project = reports.usable_projects(tables).agg(F.min("project_id")).first()[0]
+    statement = "SELECT * FROM audit_review(:project, size => 250, exclude => :exclude)"
+    return spark.sql(statement, args={"project": project, "exclude": f"{HOUSEKEEPING_FIELDS}|_complete$"})
+
+
 def build_change_table(spark: SparkSession, folder: str) -> DataFrame:
     tables = load_tables(spark, folder)
     path = fresh_state_dir(spark, "change_table")

@@ -236,6 +236,19 @@ def test_command_line_lists_every_job(capsys):
     assert capsys.readouterr().out.split() == names
 
 
+def test_command_line_options_become_the_review_query():
+    import argparse
+
+    from fieldtrail.__main__ import add_query_options, query_from
+
+    parser = argparse.ArgumentParser()
+    add_query_options(parser)
+    options = "--project-id 7 --viewer gina --start 202401010000 --group-id -1 --exclude-regex _crfver$ --page-size 10"
+    assert query_from(parser.parse_args(options.split())) == AuditQuery(
+        7, viewer="gina", start=202401010000, group_id=-1, exclude_regex="_crfver$", page_size=10)
+    assert query_from(parser.parse_args(["--project-id", "7"])) == AuditQuery(7)
+
+
 def test_no_output_leaks_another_groups_data(spark, small_project, scratch):
     from fieldtrail.plans import export
 
