@@ -4,9 +4,8 @@ The views are the same lazy plans the Python API builds, so Catalyst treats a
 ``WHERE project_id = ...`` or a ``ts`` range in a SQL query like a DataFrame
 filter: it reaches the Parquet scan and runs before any statement is parsed.
 
-Views carry every project, unrestricted. Row-level access by viewer belongs
-to the Python API (``AuditQuery.viewer``), where the viewer's group is
-resolved before planning instead of joining every change to every user.
+Views carry every project, unrestricted. For the rows that one viewer may see,
+use the functions of ``sql_review`` or ``viewers.register_viewer_changes``.
 """
 
 from __future__ import annotations
