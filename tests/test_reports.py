@@ -61,4 +61,7 @@ def test_labels_name_groups_events_and_arms_with_their_ids(small_project):
         ("", "Visit 1 [12]", "Arm Two [2]", "demo_monstat [Monitoring Status]"),
         ("Süd  [2]", "Visit 2 [11]", "Arm 1 [1]", "colour [Colour]"),
     ]
-    assert rows(label_dimensions(changes), *shown)[1] == ("Süd ", "Visit 2", "Arm 1", "colour [Colour]")
+    assert rows(label_dimensions(changes), *shown) == [
+        ("Süd ", "Visit 2", "Arm 1", "colour [Colour]"),
+        (None, "Visit 1", "Arm Two", "demo_monstat [Monitoring Status]"),
+    ]
