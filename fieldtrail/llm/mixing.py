@@ -164,7 +164,7 @@ def sampling_columns(preference: str | None, key: str, text: str, source: str, s
     """What the mix needs to know of a document: source, size, preference and draw, its random number."""
     return [F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
             F.col(preference).cast("double").alias("preference") if preference else F.lit(1.0).alias("preference"),
-            F.xxhash64(F.lit(seed), F.col(key), F.col(source), F.length(text)).alias("draw")]
+            F.xxhash64(F.lit(seed), F.col(key), F.col(source), F.length(text), F.when(F.col(key).isNull(), F.col(text))).alias("draw")]
 
 
 def mix_sources(documents: DataFrame, *, weights: tuple[float, ...] = (1, 2, 3), most_copies: int = 3, seed: int = 17,
@@ -185,13 +185,14 @@ def mix_sources(documents: DataFrame, *, weights: tuple[float, ...] = (1, 2, 3),
     return taken.select(F.col("key").alias(key), "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"), "copies")
 
 
-def repeat_by_mix(documents: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source", **how) -> DataFrame:
+def repeat_by_mix(documents: DataFrame, *, weights: tuple[float, ...] = (1, 2, 3), most_copies: int = 3, seed: int = 17,
+                  preference: str | None = None, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """Each document, with all its columns, as many times as ``mix_sources`` takes it.
 
-    Documents without words are not taken. Rows that share a key are repeated
-    alike, and a row without a key is not taken.
+    Documents without words are not taken. Every row is decided by itself, so
+    rows may share a key or have none.
     """
-    copies, turn = (name + "_" * max(map(len, documents.columns)) for name in ("copies", "turn"))  # longer than any column's name
-    taken = mix_sources(documents, key=key, text=text, source=source, **how).where("copies > 0").groupBy(key).agg(F.max("copies").alias(copies))
-    turns = F.explode(F.sequence(F.lit(1), F.col(copies))).alias(turn)
-    return documents.join(taken, key).select(*documents.columns, turns).drop(turn)
+    own = sampling_columns(preference, key, text, source, seed)
+    bounds = sample_bounds(materialize(documents.select(*own)), weights, most_copies)
+    rows = with_copies(documents.select(F.struct("*").alias("document"), *own), *bounds).where("copies > 0")
+    return rows.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
