@@ -6,8 +6,11 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fieldtrail.llm.contamination import find_contamination
 from fieldtrail.llm.curve_neighbours import nearest_by_curves
+from fieldtrail.llm.importance import resample
 from fieldtrail.llm.inner_product import search_products
 from fieldtrail.llm.language_id import fit_languages, identify_languages
 from fieldtrail.llm.language_model import score_documents
@@ -78,3 +81,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings found for every fiftieth one."""
     return nearest_by_curves(table(spark, folder, "embeddings"), count=5, every=50)
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like the benchmark's; all documents are listed."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), longest=1, least_words=20, percent=10)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in the benchmark, with a digest of the items it was found in."""
+    found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), span=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

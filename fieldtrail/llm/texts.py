@@ -14,10 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+PIECE = 1 << 18
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+MARKS = np.ones(256, bool)  # all ASCII characters but letters and digits
+MARKS[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)]] = False
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
@@ -64,26 +67,40 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words begin in ``data``; a new text always begins a new word."""
-    solid = ~SPACE[data]
-    first = solid.copy()
-    first[1:] &= ~solid[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    first[edges] = solid[edges]
-    return np.flatnonzero(first)
+def read_words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE, fold: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, and where it begins in ``data``; a new text always begins a new word.
 
-
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ``apart`` marks the bytes that no word holds, ``fold`` replaces bytes before
+    hashing. The bytes are read piece by piece, so that what is needed beside
+    them grows with the number of words only.
+    """
+    codes_of = np.where(apart, np.uint64(0), BYTE_CODES[fold])
+    rise, fall = powers(MULTIPLIER, min(PIECE, len(data))), powers(INVERSE, min(PIECE, len(data)))
+    hashes, starts, last = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], None
+    for low in range(0, len(data), PIECE):
+        part = data[low : low + PIECE]
+        solid = ~apart[part]
+        first = solid.copy()
+        first[1:] &= ~solid[:-1]
+        first[0] &= low == 0 or apart[data[low - 1]]
+        edges = offsets[np.searchsorted(offsets, low) : np.searchsorted(offsets, low + len(part))] - low
+        first[edges] = solid[edges]
+        begins = np.flatnonzero(first)
+        sums = codes_of[part] * rise[: len(part)]
+        head = sums[: begins[0] if len(begins) else len(part)]
+        if last is not None and len(head):  # the rest of a word that began in an earlier piece
+            hashes[-1][-1:] += head.sum(keepdims=True) * np.uint64(pow(int(MULTIPLIER), low - last, 1 << 64))
+        if len(begins):
+            hashes.append(np.add.reduceat(sums, begins) * fall[begins])
+            starts.append(begins + low)
+            last = int(begins[-1]) + low
+    return mix(np.concatenate(hashes)), np.concatenate(starts)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word with A-Z lower-cased, and the index of its text."""
-    starts = word_starts(data, offsets)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    codes = BYTE_CODES[LOWER[data]]
-    codes *= powers(MULTIPLIER, len(data))
-    sums = np.add.reduceat(codes, starts)
-    sums *= powers(INVERSE, len(data))[starts]
-    return mix(sums), np.searchsorted(offsets, starts, side="right") - 1
+    hashes, starts = read_words(data, offsets, apart)
+    return hashes, np.searchsorted(offsets, starts, side="right") - 1
 
 
 def shingle_hashes(words: np.ndarray, owner: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
