@@ -5,7 +5,8 @@
     python -m fieldtrail review FOLDER --project-id P [--viewer V] [--editor E] ... [--list forms]
 
 ``review`` runs the review query with the options of ``AuditQuery``; ``--list``
-shows its total or one of its choice lists instead of the page.
+shows its total or one of its choice lists instead of the page, and ``--after``
+takes the last row of the page before as JSON.
 
 ``FOLDER`` holds the input tables as ``<table>.parquet``. With ``--out`` the
 result is written as Parquet under ``PATH``, which must not exist yet;
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from dataclasses import fields
 
 from fieldtrail.plans import jobs
@@ -42,7 +44,7 @@ def add_query_options(parser: argparse.ArgumentParser) -> None:
     """One option for each field of ``AuditQuery`` but the clock."""
     for field in fields(AuditQuery):
         if field.name != "now":
-            kind = int if field.type.startswith("int") else str
+            kind = json.loads if field.name == "after" else int if field.type.startswith("int") else str
             required = field.name == "project_id"
             parser.add_argument(f"--{field.name.replace('_', '-')}", type=kind, required=required, default=None if required else field.default)
 

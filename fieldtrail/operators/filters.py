@@ -168,6 +168,15 @@ def search_field(df: DataFrame, text: str | None) -> DataFrame:
     return df.filter(name | label)
 
 
+def saves_naming_value(entries: DataFrame, text: str | None) -> DataFrame:
+    """Log entries whose statements contain ``text``: the only ones that can give rows for ``search_value``.
+
+    A value stands in its statement as it is logged, so this drops entries at
+    the scan, before their statements are shuffled and parsed, and loses nothing.
+    """
+    return entries.filter(contains_pattern(F.col("sql_log"), text)) if text else entries
+
+
 def search_value(df: DataFrame, text: str | None) -> DataFrame:
     """Values, as logged (escapes not undone), containing ``text``."""
     return df.filter(contains_pattern(F.col("value"), text)) if text else df

@@ -6,19 +6,25 @@ change rows are distinct: a bulk reader paging through never sees a row twice
 or misses one, however many rows share a second.
 
 A single page is a ``TakeOrderedAndProject``: each task keeps only its best
-``offset + size`` rows. Numbering the whole table (for a full walk) never uses
+``offset + size`` rows. A reader who has the last row of a page asks for the rows
+after it, so that a deep page costs no more than the first. A deep page asked for
+by its number is cut out of the numbered table. Numbering the whole table (for a full walk) never uses
 a global window, which would pull every row into one task; it sorts with range
 partitioning, counts rows per partition, and adds each partition's offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fieldtrail.session import materialize
 
 
+# Rows before a page that one task may sort through.
+NEAR_ROWS = 10_000
+
+
 def is_ascending(direction: str | None) -> bool:
     return (direction or "").lower() == "asc"
 
@@ -74,10 +80,39 @@ def number_rows(df: DataFrame, direction: str | None = "desc", seq: str = "seq")
     return numbered.select(*columns, number.alias(seq))
 
 
+def place(row: dict[str, Column], columns: list[str], direction: str | None) -> Column:
+    """A row's place in the time order as one comparable value: structs compare field by field, nulls lowest."""
+    ts = row["ts"] if is_ascending(direction) else F.coalesce(-row["ts"], F.lit((1 << 63) - 1))
+    return F.struct(ts.alias("ts"), *[row[c].alias(c) for c in columns if c != "ts"])
+
+
+def rows_after(df: DataFrame, last: Row | dict | None, direction: str | None = "desc") -> DataFrame:
+    """The rows that follow ``last`` in the time order; all rows if it is None.
+
+    ``last`` is a row of ``df`` (or its values by column) and needn't exist any
+    more. Its time also limits the log's scan.
+    """
+    if last is None:
+        return df
+    values = last.asDict() if isinstance(last, Row) else last
+    if missing := set(df.columns) - set(values):
+        raise ValueError(f"the last row lacks {sorted(missing)}")
+    bound = {c: F.lit(values[c]).cast(df.schema[c].dataType) for c in df.columns}
+    following = place({c: F.col(c) for c in df.columns}, df.columns, direction) > place(bound, df.columns, direction)
+    if is_ascending(direction):
+        return df.filter(following) if values["ts"] is None else df.filter((F.col("ts") >= bound["ts"]) & following)
+    in_time = F.col("ts").isNull() if values["ts"] is None else F.col("ts").isNull() | (F.col("ts") <= bound["ts"])
+    return df.filter(in_time & following)
+
+
 def page(df: DataFrame, size: int = 25, number: int = 0, direction: str | None = "desc") -> DataFrame:
     """Rows ``size*number + 1`` through ``size*(number + 1)`` of the time order."""
     if size <= 0 or number < 0:
         raise ValueError("page size must be positive and page number non-negative")
+    if size * number > NEAR_ROWS:
+        numbered = number_rows(df, direction, "_seq")
+        on_page = (F.col("_seq") > size * number) & (F.col("_seq") <= size * (number + 1))
+        return order_rows(numbered.filter(on_page).drop("_seq"), direction)
     ordered = order_rows(df, direction)
     if number:
         ordered = ordered.offset(size * number)

@@ -428,8 +428,8 @@ def search_field(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_value(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, changes = _open_changes(spark, folder)
-    return filters.search_value(changes, VALUE_TEXT)
+    tables, s = setting_for(spark, folder)
+    return filtered_changes(tables, AuditQuery(s.project_id, value_text=VALUE_TEXT))
 
 
 def export_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -639,9 +639,10 @@ def field_correction_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def viewer_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What the review project's viewer may see, in all projects."""
+    """What the review project's viewer may see, in all projects, read by name as SQL users do."""
     tables, s = setting_for(spark, folder)
-    return viewers.viewer_changes(tables, s.viewer)
+    viewers.register_viewer_changes(tables, s.viewer)
+    return spark.table("viewer_changes")
 
 
 def changes_since_last_review(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldtrail.operators import facets, filters, paging
@@ -31,6 +31,8 @@ class AuditQuery:
     bound given to the minute means second 00). ``max_days`` refuses spans of
     more than that many whole days when no record is chosen, counting a
     missing start as five years before ``now`` and a missing end as ``now``.
+    ``after`` is the last row of the page before, as a Row or its values by
+    column; the page then starts behind it, and ``page_number`` counts from there.
     ``group_id`` and ``instance`` take ``-1`` for "none". ``max_entries``
     caps the entries read, newest (or oldest) first, before extraction.
     """
@@ -45,6 +47,7 @@ class AuditQuery:
     direction: str = "desc"
     page_size: int = 25
     page_number: int = 0
+    after: Row | dict | None = None
     event_id: int | None = None
     group_id: int | None = None
     arm_num: int | None = None
@@ -129,11 +132,17 @@ def apply_change_filters(changes: DataFrame, query: AuditQuery) -> DataFrame:
     return filters.search_value(changes, query.value_text)
 
 
+def changes_found(entries: DataFrame, tables: Tables, query: AuditQuery) -> DataFrame:
+    """The change rows of these entries that pass every filter of the query."""
+    entries = filters.saves_naming_value(entries, query.value_text)
+    return apply_change_filters(changes_from_entries(entries, tables, query.project_id), query)
+
+
 def filtered_changes(tables: Tables, query: AuditQuery, ctx: ProjectContext | None = None) -> DataFrame:
     """Every change row the query finds, before paging, lazily."""
     ctx = ctx or resolve_project(tables, query.project_id, query.viewer)
     entries = query_entries(tables, ctx, query)
-    return apply_change_filters(changes_from_entries(entries, tables, query.project_id), query)
+    return changes_found(entries, tables, query)
 
 
 def audit_query(tables: Tables, query: AuditQuery, store_rows: bool = True) -> AuditResult:
@@ -145,7 +154,7 @@ def audit_query(tables: Tables, query: AuditQuery, store_rows: bool = True) -> A
     """
     ctx = resolve_project(tables, query.project_id, query.viewer)
     entries = query_entries(tables, ctx, query)
-    rows = apply_change_filters(changes_from_entries(entries, tables, query.project_id), query)
+    rows = changes_found(entries, tables, query)
     if store_rows:
         rows = materialize(rows)
     return AuditResult(
@@ -159,5 +168,5 @@ def audit_query(tables: Tables, query: AuditQuery, store_rows: bool = True) -> A
         arms=facets.facet_arms(rows),
         instances=facets.facet_instances(rows),
         actions=facets.facet_actions(rows),
-        page=paging.page(rows, query.page_size, query.page_number, query.direction),
+        page=paging.page(paging.rows_after(rows, query.after, query.direction), query.page_size, query.page_number, query.direction),
     )

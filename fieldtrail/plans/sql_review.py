@@ -9,17 +9,19 @@ arguments, by place or by name::
 Spark puts the arguments into the function's plan as constants, so a project, a
 time range or a record reaches the log's scan, filters left out disappear, and
 a page is a top-n of each task. Arguments are values, never SQL text.
+
+``skip`` suits the first pages. To read on from any depth, pass the last row seen
+as ``after``, in JSON; the time in it limits the scan, too::
+
+    SELECT *, to_json(struct(*)) AS last FROM audit_review(74, size => 100)
+    SELECT * FROM audit_review(74, size => 100, after => '{"ts":20240105101500, ...}')
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from fieldtrail.functions.text import ACCENTED, EQUALITY_COLLATION, UNACCENTED
 from fieldtrail.operators.facets import NO_GROUP_ID, NO_GROUP_NAME
-from fieldtrail.plans.reports import usable_projects
-from fieldtrail.plans.sql_views import register_views
+from fieldtrail.plans.sql_views import live_source, register_views
 from fieldtrail.schemas import CHANGE_COLUMNS
 from fieldtrail.sources.tables import Tables
 
@@ -28,27 +30,27 @@ PARAMETERS = """project INT, skip BIGINT DEFAULT 0, size BIGINT DEFAULT 50, dire
     record STRING DEFAULT NULL, start BIGINT DEFAULT NULL, end BIGINT DEFAULT NULL, viewer STRING DEFAULT NULL,
     editor STRING DEFAULT NULL, event_id INT DEFAULT NULL, group_id INT DEFAULT NULL, arm_num INT DEFAULT NULL,
     instance INT DEFAULT NULL, action STRING DEFAULT NULL, reason STRING DEFAULT NULL, form STRING DEFAULT NULL,
-    field STRING DEFAULT NULL, value STRING DEFAULT NULL, exclude STRING DEFAULT NULL"""
+    field STRING DEFAULT NULL, value STRING DEFAULT NULL, exclude STRING DEFAULT NULL,
+    after STRING DEFAULT NULL"""
 
 
-def access_scopes(tables: Tables) -> DataFrame:
-    """What each viewer sees of each usable project: ``project_id, viewer, anyone, sees_all, own_group``.
+def register_scopes(tables: Tables, name: str) -> None:
+    """A view of what each viewer sees of each usable project: ``project_id, viewer, anyone, sees_all, own_group``.
 
     The null viewer stands for no restriction. A project without access groups
-    has that row alone, and it holds for anyone.
+    has that row alone, and it holds for anyone. Rights and groups are read from
+    their files by each query, so a right granted or revoked counts at once.
     """
-    grouped = tables.access_groups.select("project_id").distinct()
-    projects = usable_projects(tables)
-    open_to_all = projects.join(grouped, "project_id", "left_anti").withColumn("anyone", F.lit(True))
-    unrestricted = projects.join(open_to_all, "project_id", "left").select(
-        "project_id", F.lit(None).cast("string").alias("viewer"), F.coalesce("anyone", F.lit(False)).alias("anyone"),
-        F.lit(True).alias("sees_all"), F.lit(None).cast("int").alias("own_group"),
-    )
-    rights = tables.user_rights.join(projects, "project_id", "left_semi").join(grouped, "project_id", "left_semi")
-    users = rights.groupBy("project_id", F.col("username").alias("viewer")).agg(F.min("group_id").alias("own_group"))
-    return unrestricted.unionByName(
-        users.withColumn("anyone", F.lit(False)).withColumn("sees_all", F.col("own_group").isNull())
-    )
+    projects, groups, rights = (live_source(tables, t, name) for t in ("projects", "access_groups", "user_rights"))
+    tables.spark.sql(f"""CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        WITH usable AS (SELECT DISTINCT project_id FROM {projects} WHERE log_event_table <> ''),
+             grouped AS (SELECT DISTINCT project_id FROM {groups})
+        SELECT u.project_id, CAST(NULL AS STRING) AS viewer, g.project_id IS NULL AS anyone, true AS sees_all, CAST(NULL AS INT) AS own_group
+        FROM usable u LEFT JOIN grouped g ON u.project_id = g.project_id
+        UNION ALL
+        SELECT r.project_id, r.username, false, min(r.group_id) IS NULL, CAST(min(r.group_id) AS INT)
+        FROM {rights} r JOIN usable u ON r.project_id = u.project_id JOIN grouped g ON r.project_id = g.project_id
+        GROUP BY r.project_id, r.username""")
 
 
 def _folded(text: str) -> str:
@@ -95,6 +97,19 @@ def _filters(name: str) -> str:
     ])
 
 
+def _follows(name: str, ascending: str, types: dict[str, str]) -> str:
+    """Whether a change comes after the one given as ``after``, see ``paging.place``."""
+    last = f"from_json({name}.after, '{', '.join(f'{c} {types[c]}' for c in CHANGE_COLUMNS)}')"
+
+    def place(of: str) -> str:
+        ts = f"IF({ascending}, {of}ts, coalesce(-{of}ts, {(1 << 63) - 1})) AS ts"
+        return f"struct({', '.join([ts] + [f'{of}{c} AS {c}' for c in CHANGE_COLUMNS if c != 'ts'])})"
+
+    time = f"coalesce({last}.ts, 0)"
+    return f"""({name}.after IS NULL OR (ts IS NULL OR IF({ascending}, ts >= {time}, ts <= {time}))
+        AND {place('')} > {place(f'{last}.')})"""
+
+
 def _known_project(name: str, scopes: str, columns: int) -> str:
     """A query without rows that fails when the project has no usable log."""
     nulls = ", ".join(["NULL"] * columns)
@@ -110,7 +125,7 @@ def register_review_functions(tables: Tables, prefix: str = "audit_") -> list[st
     """
     register_views(tables, prefix)
     scopes = f"{prefix}scopes"
-    access_scopes(tables).createOrReplaceTempView(scopes)
+    register_scopes(tables, scopes)
     tables.study_events.createOrReplaceTempView(f"{prefix}events")
     types = dict(tables.spark.table(f"{prefix}changes").dtypes)
 
@@ -144,7 +159,7 @@ def register_review_functions(tables: Tables, prefix: str = "audit_") -> list[st
                        *(f"{c} ASC NULLS FIRST" for c in CHANGE_COLUMNS if c != "ts")])
     return [
         register(page, {c: types[c] for c in CHANGE_COLUMNS}, f"""SELECT {listed} FROM (
-            SELECT {listed}, place FROM (SELECT {listed}, row_number() OVER (ORDER BY {order}) AS place FROM {changes(page)})
+            SELECT {listed}, place FROM (SELECT {listed}, row_number() OVER (ORDER BY {order}) AS place FROM {changes(page)} AND {_follows(page, ascending, types)})
             WHERE place > coalesce({page}.skip, 0) AND place <= coalesce({page}.skip, 0) + coalesce({page}.size, 50)
             UNION ALL {_known_project(page, scopes, len(CHANGE_COLUMNS) + 1)}) ORDER BY place"""),
         register(total, {"total": "bigint"}, f"""SELECT count(*) FROM (SELECT ts FROM {changes(total)}

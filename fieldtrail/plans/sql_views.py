@@ -14,7 +14,20 @@ from fieldtrail.operators.access import all_entries, memberships
 from fieldtrail.operators.enrich import all_changes
 from fieldtrail.operators.profile import project_profile
 from fieldtrail.schemas import ENTRY_COLUMNS
-from fieldtrail.sources.tables import Tables
+from fieldtrail.sources.tables import Tables, table_path
+
+
+def live_source(tables: Tables, table: str, prefix: str) -> str:
+    """What a view's SQL text reads an input table from.
+
+    For tables loaded from a folder these are the files, which Spark lists anew
+    for each query; a DataFrame's view would keep the list of its first analysis.
+    Rows given as a DataFrame get the view ``<prefix>_<table>``.
+    """
+    if tables.folder is not None:
+        return f"parquet.`{table_path(tables.folder, table)}`"
+    getattr(tables, table).createOrReplaceTempView(f"{prefix}_{table}")
+    return f"{prefix}_{table}"
 
 
 def register_views(tables: Tables, prefix: str = "audit_") -> list[str]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldtrail.operators.enrich import all_changes
 from fieldtrail.plans.reports import usable_projects
+from fieldtrail.plans.sql_views import live_source
 from fieldtrail.schemas import CHANGE_COLUMNS
 from fieldtrail.sources.tables import Tables
 
@@ -68,6 +69,21 @@ def changes_since_visit(tables: Tables, visits: DataFrame) -> DataFrame:
     )
 
 
-def register_viewer_changes(tables: Tables, viewer: str, name: str = "viewer_changes") -> None:
-    """Make one viewer's changes readable from SQL as the temporary view ``name``."""
-    viewer_changes(tables, viewer).createOrReplaceTempView(name)
+def register_viewer_changes(tables: Tables, viewer: str | None, name: str = "viewer_changes") -> None:
+    """Make one viewer's changes readable from SQL as the temporary view ``name``.
+
+    Each query reads rights and groups anew, so a right granted, moved or revoked
+    counts at once. The viewer's projects are looked up first and limit the log's
+    scan. Beside it stands ``<name>_unrestricted``, which the view selects from.
+    """
+    all_changes(tables).createOrReplaceTempView(f"{name}_unrestricted")
+    rights, groups = (live_source(tables, t, name) for t in ("user_rights", "access_groups"))
+    text = "NULL" if viewer is None else "'" + viewer.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    tables.spark.sql(f"""CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        WITH rights AS (SELECT project_id, username AS viewer, min(group_id) AS own_group FROM {rights}
+                        WHERE username = {text} AND username <> '' GROUP BY project_id, username),
+             grouped AS (SELECT DISTINCT project_id FROM {groups})
+        SELECT r.viewer, c.project_id, {', '.join(f'c.{column}' for column in CHANGE_COLUMNS)}
+        FROM {name}_unrestricted c JOIN rights r ON c.project_id = r.project_id LEFT JOIN grouped g ON c.project_id = g.project_id
+        WHERE (g.project_id IS NULL OR r.own_group IS NULL OR c.group_id = r.own_group)
+          AND array_contains((SELECT collect_list(project_id) FROM rights), c.project_id)""")

@@ -27,6 +27,7 @@ class Tables:
     access_groups: DataFrame
     user_rights: DataFrame
     group_users: DataFrame
+    folder: str | None = None  # where SQL views read changing rights from; None if the rows above replace the files
 
     def with_audit_log(self, audit_log: DataFrame) -> "Tables":
         """The same bundle over another log, such as a cleaned or stored one."""
@@ -45,4 +46,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     """All input tables found as ``<folder>/<table>.parquet``."""
     frames = {name: read_table(spark, folder, name) for name in schemas.INPUT_SCHEMAS}
-    return Tables(spark=spark, **frames)
+    return Tables(spark=spark, folder=folder, **frames)
