@@ -22,13 +22,14 @@ from fieldtrail.operators.enrich import change_table as project_change_table
 from fieldtrail.operators.enrich import dropped_changes as project_dropped_changes
 from fieldtrail.operators.enrich import field_changes as project_field_changes
 from fieldtrail.operators.enrich import field_history, most_changed_field
-from fieldtrail.plans import build, export, replay, reports, viewers
+from fieldtrail.plans import build, deidentify, export, fingerprints, replay, reports, subjects, viewers
 from fieldtrail.plans.query import AuditQuery, audit_query as run_audit_query, filtered_changes, query_entries
 from fieldtrail.plans.sql_review import register_review_functions
 from fieldtrail.session import fresh_state_dir
 from fieldtrail.sources import log as logsrc
 from fieldtrail.sources.tables import Tables, load_tables, table_path
 from fieldtrail.streaming import change_stream as streaming
+from fieldtrail.streaming import edit_alerts
 
 # Fields that record monitoring status and form versions: housekeeping, not data.
 HOUSEKEEPING_FIELDS = "_monstat$|_crfver$"
@@ -648,3 +649,48 @@ def viewer_changes(spark: SparkSession, folder: str) -> DataFrame:
 def changes_since_last_review(spark: SparkSession, folder: str) -> DataFrame:
     visits = spark.read.schema(schemas.REVIEW_VISITS).parquet(table_path(folder, "review_visits"))
     return viewers.changes_since_visit(load_tables(spark, folder), visits)
+
+
+def value_at_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change with its form's completion status at that moment, to find edits to completed forms."""
+    return replay.value_at_change(load_tables(spark, folder))
+
+
+def form_completion_times(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.form_completion_times(load_tables(spark, folder))
+
+
+# --- evidence, alerts and copies for others ------------------------------------------
+
+
+def log_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprints of the whole log, as stored for later checks."""
+    path = fresh_state_dir(spark, "log_fingerprints")
+    fingerprints.store_fingerprints(load_tables(spark, folder).audit_log, path)
+    return fingerprints.read_fingerprints(spark, path).drop("covered_log_id")
+
+
+def bulk_edit_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each editor's busiest ten minutes after the log was read as a stream, alerts from 20 records on."""
+    root = fresh_state_dir(spark, "bulk_edit_alerts")
+    edit_alerts.start_edit_alerts(spark, f"{folder.rstrip('/')}/audit_log.parquet*", f"{root}/peaks", f"{root}/progress").awaitTermination()
+    return edit_alerts.read_peaks(spark, f"{root}/peaks")
+
+
+def deidentified_changes(spark: SparkSession, folder: str, secret: str = "example") -> DataFrame:
+    """A copy of the change table for outside analysts, written as a table of its own; give a secret of your own."""
+    path = fresh_state_dir(spark, "deidentified_changes")
+    deidentify.deidentified_changes(load_tables(spark, folder), secret).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def duplicate_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    return subjects.duplicate_subjects(load_tables(spark, folder))
+
+
+def unusual_sites(spark: SparkSession, folder: str) -> DataFrame:
+    return subjects.unusual_sites(load_tables(spark, folder))
+
+
+def editing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.editing_sessions(load_tables(spark, folder))

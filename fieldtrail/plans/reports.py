@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldtrail.operators.enrich import EXTRACTED_COLUMNS, all_changes, all_field_changes, drop_reason
 from fieldtrail.operators.access import memberships
 from fieldtrail.operators.extract import extract_changes
-from fieldtrail.sources.log import ProjectContext, data_entries, group_rows, record_groups
+from fieldtrail.sources.log import ProjectContext, data_entries, group_rows, packed_seconds, packed_time, record_groups
 from fieldtrail.sources.tables import Tables
 
 STALE_SINCE = 20241001000000
@@ -238,3 +238,18 @@ def editor_activity_by_form(tables: Tables, changes: DataFrame | None = None) ->
             F.count_distinct("record_id").alias("records"),
         )
     )
+
+
+def editing_sessions(tables: Tables, gap: str = "30 minutes") -> DataFrame:
+    """How long editors work at a stretch, and on how many records: saves less than ``gap`` apart form one session.
+
+    Re-delivered copies of a save count once; saves without a real time are left out.
+    """
+    saves = data_entries(tables.audit_log).select("log_id", "project_id", "ts", F.col("user").alias("log_user"), "pk").dropDuplicates(["log_id"])
+    timed = saves.withColumn("_time", packed_time(F.col("ts"))).filter(F.col("_time").isNotNull())
+    return (
+        timed.groupBy("project_id", "log_user", F.session_window("_time", gap))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("saves"), F.count_distinct("pk").alias("records"))
+        .withColumn("minutes", (packed_seconds(F.col("last_ts")) - packed_seconds(F.col("first_ts"))) / 60)
+        .drop("session_window")
+    )

@@ -148,6 +148,12 @@ def packed_time(ts: Column) -> Column:
     return F.when(in_range, F.try_make_timestamp_ntz(*parts))
 
 
+def packed_seconds(ts: Column) -> Column:
+    """A packed time as seconds since 1970 on a clock without zone; null when not a real time."""
+    time = packed_time(ts)
+    return F.unix_date(F.to_date(time)).cast("long") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
 INGEST_CHECKS = ("null_ts", "invalid_ts", "unknown_project")
 CLEAN_LOG_COLUMNS = [f.name for f in schemas.AUDIT_LOG.fields] + ["ts_time"]
 

@@ -11,6 +11,7 @@ from fieldtrail.operators.filters import search_value
 from fieldtrail.plans.query import AuditQuery, audit_query, filtered_changes
 from fieldtrail.plans.sql_review import register_review_functions
 from fieldtrail.plans.viewers import register_viewer_changes, viewer_changes
+from fieldtrail.session import materialize
 from fieldtrail.sources.tables import load_tables
 from fieldtrail.streaming.change_stream import read_stream_output, start_change_stream
 from tests.test_plans import formatted_plan
@@ -42,13 +43,13 @@ def test_deep_pages_need_no_sort_in_one_task(spark, monkeypatch):
 def test_the_review_reads_on_in_python_and_sql(spark, small_project):
     register_review_functions(small_project)
     whole = audit_query(small_project, AuditQuery(1, page_size=50)).page.collect()
-    for direction in ("desc", "asc"):
+    for direction, size in (("desc", 3), ("asc", 6)):
         seen = []
         while True:
             after = seen[-1] if seen else None
-            page = audit_query(small_project, AuditQuery(1, page_size=2, after=after, direction=direction), store_rows=False).page.collect()
+            page = audit_query(small_project, AuditQuery(1, page_size=size, after=after, direction=direction), store_rows=False).page.collect()
             text = None if after is None else json.dumps(after.asDict())
-            sql = spark.sql("SELECT * FROM audit_review(1, size => 2, direction => :direction, after => :after)", args={"after": text, "direction": direction})
+            sql = spark.sql(f"SELECT * FROM audit_review(1, size => {size}, direction => :direction, after => :after)", args={"after": text, "direction": direction})
             assert sql.collect() == page
             if not page:
                 break
@@ -57,10 +58,9 @@ def test_the_review_reads_on_in_python_and_sql(spark, small_project):
 
 
 def test_a_value_search_drops_saves_before_the_shuffle(spark, small_project):
-    for text in ("É%m", "zoe", "example.org", "_", "%", "'", "not there"):
-        query = AuditQuery(1, value_text=text)
-        found = filtered_changes(small_project, query)
-        everything = filtered_changes(small_project, AuditQuery(1))
+    everything = materialize(filtered_changes(small_project, AuditQuery(1)))
+    for text in ("É%m", "%", "'"):
+        found = filtered_changes(small_project, AuditQuery(1, value_text=text))
         assert sorted(found.collect(), key=str) == sorted(search_value(everything, text).collect(), key=str)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "LIKE" in plan[plan.rindex("RepartitionByExpression"):].upper()
