@@ -27,7 +27,7 @@ TOGETHER = 4096
 TEXTS_PER_LANGUAGE = 1500
 WINDOWS_PER_TEXT = 6
 KEEP_AT = 0.5
-FEW_LETTERS = 100
+SURE_LETTERS = 100
 UNKNOWN = "und"
 
 LETTER_BYTES = np.zeros(256, bool)
@@ -227,17 +227,19 @@ def identify_languages(documents: DataFrame, network: Network, *, key: str = "do
         .mapInArrow(identify, f"`{key}` {kind}, held_out boolean, lang_pred string, score double")
 
 
-def keep_identified(documents: DataFrame, network: Network, *, text: str = "text") -> DataFrame:
+def keep_identified(documents: DataFrame, network: Network, *, text: str = "text", sure_letters: int = SURE_LETTERS) -> DataFrame:
     """The documents in a language that the network knows, with all their columns.
 
-    Texts without a letter go, and so do those with no language likelier than
-    not, unless they are too short to tell.
+    Texts without a letter go, null and empty ones included, and so do those with
+    no language likelier than not. A few letters can't show that a text is in no
+    known language, so that second rule is for texts with at least
+    ``sure_letters`` bytes of letters; 0 applies it to all.
     """
 
     def decide():
         def choose(texts: pa.Array) -> np.ndarray:
             best, scores, letters = text_languages(texts, network)
-            return (best >= 0) & ((scores >= KEEP_AT) | (letters < FEW_LETTERS))
+            return (best >= 0) & ((scores >= KEEP_AT) | (letters < sure_letters))
 
         return choose
 

@@ -4,12 +4,14 @@ Sources share the words of all documents by weight, at most ``most_copies``
 times what a source holds. A source's documents are all taken as many whole
 times as its target allows; the rest of the target is a sample. Each document
 has odds of inclusion, its random odds are divided by them, and documents are
-taken in that order until the rest is filled.
+taken in that order until the rest is filled. Short documents teach little, so
+their odds fall with their length.
 
 A long document can't fill the end of a sample exactly, so the long ones are
 chosen first: those within their odds as far as they fit, and others where the
-short ones hold too few words for what is left. Few long documents fit, so the
-first of the order are enough to choose from. Where the short ones end is found
+short ones hold too few words for what is left. Few long documents fit, so it is
+enough to choose from the first of the order, and from the first of each size as
+many as could fit. Where the short ones end is found
 from sums over narrow ranges of the order, so no source is ever sorted or
 gathered in one task.
 """
@@ -26,6 +28,8 @@ from fieldtrail.session import materialize
 RANGES = 1 << 15
 LONG = 0.02  # of the sampled part; at most 1 / LONG long documents fit into it
 LONG_SEEN = 200
+SIZE_STEP = 1.05  # sizes that differ by less count as one when long documents are picked to choose from
+FULL_ODDS = 50  # words from which a document's odds are no longer lowered
 MOST_ROWS_SENT = 100_000
 
 
@@ -97,7 +101,8 @@ def with_order(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """Adds the source's targets, ``long``, and ``rank``, the place from 0 to 1 in the source's random order; null if none is sampled."""
     joined = beside(sized, targets)
     # Odds of inclusion, and the random odds divided by them; mapped to 0..1 so that it can be cut into ranges. Drawn documents come below 0.5.
-    wanted = F.least(F.greatest(F.col("rest") / F.col("source_size") * F.greatest(F.coalesce("preference", F.lit(1.0)), F.lit(1e-9)), F.lit(1e-12)), F.lit(1 - 1e-12))
+    likely = F.greatest(F.coalesce("preference", F.lit(1.0)), F.lit(1e-9)) * F.least(F.col("size") / FULL_ODDS, F.lit(1.0))
+    wanted = F.least(F.greatest(F.col("rest") / F.col("source_size") * likely, F.lit(1e-12)), F.lit(1 - 1e-12))
     uniform = (F.shiftrightunsigned("draw", 11).cast("double") + 0.5) / float(1 << 53)
     odds = (uniform / (1 - uniform)) / (wanted / (1 - wanted))
     return joined.withColumn("long", F.col("size") > LONG * F.col("rest")) \
@@ -121,7 +126,10 @@ def sample_bounds(sized: DataFrame, weights: tuple[float, ...], most_copies: int
 
     # A document of twice the rest or more never brings the words nearer.
     units = ranked.where("long").groupBy("source", "draw", "rest").agg(F.sum("size").alias("words"), F.min("rank").alias("rank")).where("words < 2 * rest")
-    first = units.withColumn("place", F.row_number().over(Window.partitionBy("source").orderBy("rank", "draw"))).where(F.col("place") <= LONG_SEEN)
+    units = units.withColumn("sort", F.floor(F.log("words") / float(np.log(SIZE_STEP))))
+    first = units.withColumn("place_in_sort", F.row_number().over(Window.partitionBy("source", "sort").orderBy("rank", "draw"))) \
+        .withColumn("place", F.row_number().over(Window.partitionBy("source").orderBy("rank", "draw"))) \
+        .where((F.col("place") <= LONG_SEEN) | (F.col("place_in_sort") <= F.col("rest") / F.col("words") + 1))
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("place")
@@ -174,8 +182,9 @@ def mix_sources(documents: DataFrame, *, weights: tuple[float, ...] = (1, 2, 3),
     Returns one row per input row: key, size, source_size, target, taken, copies.
     ``taken`` is ``copies * size``, and ``copies`` is at most ``most_copies``. A
     source's taken words come within about a hundredth of the sampled part of its
-    target, unless the source has few documents and they are long. ``preference``
-    names a column of positive numbers that scale a document's odds of being sampled. Null or empty texts have size
+    target, unless the source has few documents and they are long. The odds of being
+    sampled are those of a document of ``FULL_ODDS`` words, lowered in proportion
+    for shorter ones; ``preference`` names a column of positive numbers that scale them further. Null or empty texts have size
     0 and are taken 0 times. The random order hangs on the key, the text and
     ``seed`` alone, so reruns agree; equal rows share their fate. A null source is
     a source of its own. An empty table gives an empty result.
