@@ -660,6 +660,10 @@ def form_completion_times(spark: SparkSession, folder: str) -> DataFrame:
     return replay.form_completion_times(load_tables(spark, folder))
 
 
+def common_entry_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.common_entry_paths(load_tables(spark, folder))
+
+
 # --- evidence, alerts and copies for others ------------------------------------------
 
 

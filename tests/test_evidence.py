@@ -99,6 +99,37 @@ def test_completion_times(spark):
     assert found == {5: (2, 2, 6.0), 6: (1, 1, 12.0), None: (2, 1, 0.0)}
 
 
+def test_entry_paths_match_a_plain_loop(spark):
+    """Made-up saves of three forms in varying order, some of them several forms at once, late, repeated or without a time."""
+    rng = random.Random(7)
+    forms = {"name": "a", "email": "b", "colour": "c", "size": "c"}
+    log = []
+    for i in range(160):
+        fields = rng.sample(sorted(forms), rng.choice([1, 1, 2]))
+        log.append(log_row(i, ";\n".join(put(f, "x") for f in [*fields, "unlisted"]), ts=rng.choice([None, *range(20240101000000, 20240101000030)]),
+                           pk=str(rng.randrange(40)), event_id=rng.choice([10, 11, None])))
+    meta = [(1, field, form, field, "text") for field, form in forms.items()]
+    tables = make_tables(spark, audit_log=log + log[:20], projects=[(1, "log", "data", 0)], field_meta=meta)
+
+    first = collections.defaultdict(dict)
+    for r in sorted((r for r in log if r[2]), key=lambda r: (r[2], r[0])):
+        for field, form in forms.items():
+            if f"'{field}'" in r[5]:
+                first[r[6], r[7]].setdefault(form, (r[2], r[0]))
+    paths = {visit: sorted(own, key=lambda form: (own[form], form)) for visit, own in first.items()}
+    expected = {}
+    for visit, path in paths.items():
+        alike = collections.Counter(tuple(p) for (_, event), p in paths.items() if event == visit[1] and set(p) == set(path))
+        usual = min(alike, key=lambda p: (-alike[p], p))
+        departs = any(first[visit][a] > first[visit][b] for a, b in zip(usual, usual[1:]))
+        expected[visit] = (path, list(usual), sum(alike.values()), alike[usual], departs)
+    found = {(r.record_id, r.event_id): tuple(r)[3:] for r in replay.common_entry_paths(tables).collect()}
+    assert found == expected
+    assert {row[-1] for row in found.values()} == {True, False}
+    assert any(row[0] != row[1] and not row[-1] for row in found.values())
+    assert replay.common_entry_paths(make_tables(spark)).collect() == []
+
+
 def plain_peaks(rows, window=600):
     saves = collections.defaultdict(set)
     for r in rows:
