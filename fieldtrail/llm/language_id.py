@@ -32,6 +32,7 @@ UNKNOWN = "und"
 
 LETTER_BYTES = np.zeros(256, bool)
 LETTER_BYTES[97:123] = LETTER_BYTES[65:91] = LETTER_BYTES[128:] = True
+ASCII_LETTERS = LETTER_BYTES & (np.arange(256) < 128)
 
 
 @dataclass
@@ -139,24 +140,29 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], *, roun
     return Network(languages, {k: v.astype(np.float32) for k, v in w.items()})
 
 
-def cut_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as windows of ``WINDOW`` lower-cased bytes, spaces filling the last of each, and their texts' indexes."""
+def window_places(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window of ``WINDOW`` bytes begins that all texts are cut into, and its text's index."""
     many = -(-np.diff(offsets) // WINDOW)
     owner = np.repeat(np.arange(len(many)), many)
-    place = np.arange(len(owner)) - np.repeat(many.cumsum() - many, many)
-    at = (offsets[:-1][owner] + place * WINDOW)[:, None] + np.arange(WINDOW)
-    outside = at >= offsets[1:][owner][:, None]
-    np.minimum(at, max(len(data) - 1, 0), out=at)
-    windows = LOWER[data[at]] if len(data) else np.zeros((0, WINDOW), np.uint8)
+    return offsets[:-1][owner] + (np.arange(len(owner)) - np.repeat(many.cumsum() - many, many)) * WINDOW, owner
+
+
+def cut_windows(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Windows of lower-cased bytes from the given places; spaces follow where a text ends."""
+    at = begins[:, None] + np.arange(WINDOW)
+    outside = at >= ends[:, None]
+    windows = LOWER[data[np.minimum(at, len(data) - 1)]]
     windows[outside] = 32
-    return windows, owner
+    return windows
 
 
 def has_letter(texts: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(texts)
-    ascii_letters = np.concatenate([[0], (LETTER_BYTES[data] & (data < 128)).cumsum()])
-    found = ascii_letters[offsets[1:]] > ascii_letters[offsets[:-1]]
-    for i in np.flatnonzero(~found & (np.diff(offsets) > 0)):
+    filled = np.diff(offsets) > 0
+    found = np.zeros(len(texts), bool)
+    if filled.any():
+        found[filled] = np.logical_or.reduceat(ASCII_LETTERS[data], offsets[:-1][filled])
+    for i in np.flatnonzero(~found & filled):
         found[i] = any(unicodedata.category(c)[0] == "L" for c in set(texts[int(i)].as_py()))
     return found
 
@@ -164,10 +170,10 @@ def has_letter(texts: pa.Array) -> np.ndarray:
 def text_languages(texts: pa.Array, network: Network) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's likeliest language as an index (-1: no letter), its mean probability over the letters, and their bytes."""
     data, offsets = text_bytes(texts)
-    windows, owner = cut_windows(data, offsets)
+    begins, owner = window_places(offsets)
     sums = np.zeros((len(texts), len(network.languages)))
-    for at in range(0, len(windows), TOGETHER):
-        steps = np.ascontiguousarray(windows[at : at + TOGETHER].T)
+    for at in range(0, len(begins), TOGETHER):
+        steps = np.ascontiguousarray(cut_windows(data, begins[at : at + TOGETHER], offsets[1:][owner[at : at + TOGETHER]]).T)
         chances = position_chances(*both_states(steps, network.weights), network.weights)
         chances *= LETTER_BYTES[steps]
         for k, pooled in enumerate(chances.sum(axis=1)):
@@ -195,11 +201,13 @@ def fit_languages(documents: DataFrame, *, key: str = "doc_id", text: str = "tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            windows, owner = cut_windows(*text_bytes(batch.column(1)))
+            data, offsets = text_bytes(batch.column(1))
+            begins, owner = window_places(offsets)
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             many = np.diff(first)
             rows = np.concatenate([a + np.unique(np.linspace(0, n - 1, min(n, windows_per_text)).astype(int)) for a, n in zip(first, many)])
-            yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[owner[rows]]), pa.array([w.tobytes() for w in windows[rows]], pa.binary())], ["label", "bytes"])
+            windows = cut_windows(data, begins[rows], offsets[1:][owner[rows]])
+            yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[owner[rows]]), pa.array([w.tobytes() for w in windows], pa.binary())], ["label", "bytes"])
 
     drawn = F.pmod("draw", F.lit(1 << 20)) < F.col("share") * (1 << 20)
     rows = usable.join(F.broadcast(shares), "language").where(drawn).select("label", "text") \

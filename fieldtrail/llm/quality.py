@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrail.llm.boosted_trees import Trees, fit_trees
-from fieldtrail.llm.texts import keep_rows, shingle_hashes, slices, text_bytes, word_hashes
+from fieldtrail.llm.texts import PIECE, keep_rows, shingle_hashes, slices, text_bytes, word_hashes
 
 SAMPLE_ROWS = 20_000
 KEEP_AT = 0.3
@@ -40,9 +40,13 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of ``STATISTICS`` per text; null counts as empty."""
     data, offsets = text_bytes(texts)
     rows, sizes = len(texts), np.diff(offsets)
-    owner = np.repeat(np.arange(rows), sizes)
-    kinds = np.bincount(owner * 7 + BYTE_KINDS[data], minlength=rows * 7).reshape(rows, 7) / np.maximum(sizes, 1)[:, None]
-    feeds = np.bincount(owner[data == 10], minlength=rows) / np.maximum(sizes, 1)
+    kinds, feeds = np.zeros(rows * 7), np.zeros(rows)
+    for low in range(0, len(data), PIECE):
+        part = data[low : low + PIECE]
+        owner = np.repeat(np.arange(rows), np.diff(np.clip(offsets, low, low + len(part))))
+        kinds += np.bincount(owner * 7 + BYTE_KINDS[part], minlength=rows * 7)
+        feeds += np.bincount(owner[part == 10], minlength=rows)
+    kinds, feeds = kinds.reshape(rows, 7) / np.maximum(sizes, 1)[:, None], feeds / np.maximum(sizes, 1)
     words, word_owner = word_hashes(data, offsets)
     counts = np.bincount(word_owner, minlength=rows)
     passages, passage_owner = shingle_hashes(words, word_owner)
