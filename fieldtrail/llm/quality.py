@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrail.llm.boosted_trees import Trees, fit_trees
-from fieldtrail.llm.texts import PIECE, keep_rows, shingle_hashes, slices, text_bytes, word_hashes
+from fieldtrail.llm.texts import PIECE, keep_rows, shingle_hashes, slices, sort_each, text_bytes, word_hashes
 
 SAMPLE_ROWS = 20_000
 KEEP_AT = 0.3
@@ -23,16 +23,18 @@ STATISTICS = ("bytes", "words", "word_length", "lower", "capital", "digit", "spa
 
 
 def distinct_share(codes: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of each text's hashes, the share that are distinct and the share of the commonest (1 and 0 without any)."""
+    """Of each text's hashes, the share that are distinct and the share of the commonest (1 and 0 without any).
+
+    The hashes are sorted in place.
+    """
     distinct, most = np.ones(len(counts)), np.zeros(len(counts))
     if len(codes):
-        order = np.lexsort((codes, owner))
-        codes, owner = codes[order], owner[order]
-        first = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])])
-        runs = np.diff(first, append=len(codes))
+        first = np.flatnonzero(sort_each(codes, owner))
+        kinds = np.bincount(owner[first], minlength=len(counts))
         has = counts > 0
-        distinct[has] = (np.bincount(owner[first], minlength=len(counts)) / np.maximum(counts, 1))[has]
-        np.maximum.at(most, owner[first], runs / counts[owner[first]])
+        distinct[has] = kinds[has] / counts[has]
+        runs = np.diff(first, append=len(codes))
+        most[has] = np.maximum.reduceat(runs, (kinds.cumsum() - kinds)[has]) / counts[has]
     return distinct, most
 
 
@@ -50,8 +52,9 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     words, word_owner = word_hashes(data, offsets)
     counts = np.bincount(word_owner, minlength=rows)
     passages, passage_owner = shingle_hashes(words, word_owner)
-    distinct, most = distinct_share(words, word_owner, counts)
     fresh, _ = distinct_share(passages, passage_owner, np.bincount(passage_owner, minlength=rows))
+    del passages, passage_owner
+    distinct, most = distinct_share(words, word_owner, counts)
     length = sizes * (1 - kinds[:, 3]) / np.maximum(counts, 1)
     return np.column_stack([np.log1p(sizes), np.log1p(counts), length, kinds, feeds, distinct, fresh, most])
 
@@ -87,6 +90,7 @@ def score_quality(documents: DataFrame, trees: Trees, *, key: str = "doc_id", te
     """The probability that each whole text is good: key, held_out, score, predicted (1 from 0.3).
 
     One row comes out for each row that goes in. A null text scores as an empty one.
+    A task needs about 60 bytes of memory for each word of its longest text.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,10 +55,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def mix(codes: np.ndarray) -> np.ndarray:
     """Spread 64-bit codes evenly (the finishing steps of a common integer hash)."""
     codes = codes ^ (codes >> np.uint64(33))
-    codes = codes * np.uint64(0xFF51AFD7ED558CCD)
-    codes = codes ^ (codes >> np.uint64(33))
-    codes = codes * np.uint64(0xC4CEB9FE1A85EC53)
-    return codes ^ (codes >> np.uint64(33))
+    codes *= np.uint64(0xFF51AFD7ED558CCD)
+    codes ^= codes >> np.uint64(33)
+    codes *= np.uint64(0xC4CEB9FE1A85EC53)
+    codes ^= codes >> np.uint64(33)
+    return codes
 
 
 def powers(base: np.uint64, count: int) -> np.ndarray:
@@ -94,7 +95,8 @@ def read_words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE,
             hashes.append(np.add.reduceat(sums, begins) * fall[begins])
             starts.append(begins + low)
             last = int(begins[-1]) + low
-    return mix(np.concatenate(hashes)), np.concatenate(starts)
+    hashes = np.concatenate(hashes)
+    return mix(hashes), np.concatenate(starts)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
@@ -128,6 +130,17 @@ def shingle_hashes(words: np.ndarray, owner: np.ndarray, size: int = 5) -> tuple
     return mix(codes), owners
 
 
+def sort_each(codes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Sort the hashes of each text in place, and mark the first of equal ones; ``owner`` is in order."""
+    edges = np.searchsorted(owner, np.arange(owner[-1] + 2 if len(owner) else 1))
+    for start, stop in zip(edges[:-1], edges[1:]):
+        codes[start:stop].sort()
+    first = np.ones(len(codes), bool)
+    np.not_equal(codes[1:], codes[:-1], out=first[1:])
+    first[edges[edges < len(codes)]] = True
+    return first
+
+
 def keep_rows(documents, text: str, decide):
     """The rows of ``documents``, all columns unchanged, for which ``decide(texts)`` gives true."""
 
