@@ -22,7 +22,7 @@ from fieldtrail.operators.enrich import change_table as project_change_table
 from fieldtrail.operators.enrich import dropped_changes as project_dropped_changes
 from fieldtrail.operators.enrich import field_changes as project_field_changes
 from fieldtrail.operators.enrich import field_history, most_changed_field
-from fieldtrail.plans import build, deidentify, export, fingerprints, replay, reports, subjects, viewers
+from fieldtrail.plans import build, deidentify, export, fingerprints, replay, reports, subjects, value_index, viewers
 from fieldtrail.plans.query import AuditQuery, audit_query as run_audit_query, filtered_changes, query_entries
 from fieldtrail.plans.sql_review import register_review_functions
 from fieldtrail.session import fresh_state_dir
@@ -433,6 +433,16 @@ def search_value(spark: SparkSession, folder: str) -> DataFrame:
     return filtered_changes(tables, AuditQuery(s.project_id, value_text=VALUE_TEXT))
 
 
+def indexed_value_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Search all projects' values through an index that is built from one half of the log and then extended by the rest."""
+    log = load_tables(spark, folder).audit_log
+    path = fresh_state_dir(spark, "value_index")
+    middle = log.agg(F.expr("(min(log_id) + max(log_id)) div 2")).first()[0]
+    value_index.update_value_index(log.filter(F.col("log_id") <= F.lit(middle)), path)
+    value_index.update_value_index(log, path)
+    return value_index.search_indexed_values(spark, path, VALUE_TEXT)
+
+
 def export_view(spark: SparkSession, folder: str) -> DataFrame:
     tables, s = setting_for(spark, folder)
     return present.export_view(project_change_table(tables, _viewer_context(tables, s)))
