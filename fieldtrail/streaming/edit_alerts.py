@@ -1,16 +1,18 @@
 """Warnings while the log arrives: an editor who saves many records within minutes.
 
-Saves are grouped by project, editor and stretch of time, each as long as the
-window in question. A save also goes into the next stretch, whose windows reach
-back to it. So a busy editor's saves are spread over many groups, each keeps
-little, and a save that arrives weeks late only reopens its own two.
+Time is cut into stretches of six windows. A save near a stretch's end also goes
+into the next one, whose windows reach back to it. The stretches of all editors
+are dealt over a few groups for each day: most editors save now and then, so
+groups of their own would be nearly as many as the saves. A busy editor's
+stretches lie in different groups, and a save that arrives weeks late only
+reopens its own one or two.
 
 State is never dropped: a late save can still complete a mass edit.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -24,7 +26,10 @@ from fieldtrail.streaming.change_stream import read_log_stream, start_parquet_st
 WINDOW_SECONDS = 600
 MANY_RECORDS = 20
 PEAKS = "project_id int, log_user string, stretch long, peak_records long, peak_ts long"
-STATE = "seconds array<long>, times array<long>, records array<string>, peak long, peak_ts long"
+STATE = "projects array<int>, users array<string>, stretches array<long>, seconds array<long>, times array<long>, records array<string>"
+WINDOWS = 6  # in a stretch
+STRETCHES = 24  # that lie side by side and share their groups
+GROUPS = 16
 
 
 def find_peak(saves: list[tuple[int, int, str]], first: int, window: int) -> tuple[int, int | None]:
@@ -52,28 +57,38 @@ def editor_peaks(log: DataFrame, window: int = WINDOW_SECONDS, many: int = MANY_
 
     ``new_alert`` is true on the one row with which a stretch reaches ``many`` records.
     """
+    span = WINDOWS * window
     second = packed_seconds(F.col("ts"))
     saves = (
         log.filter(is_data_entry() & F.col("pk").isNotNull())
         .select("project_id", F.col("user").alias("log_user"), "ts", F.col("pk").alias("record"), second.alias("second"))
         .filter(F.col("second").isNotNull())
-        .withColumn("stretch", F.explode(F.array(F.floor(F.col("second") / window), F.floor(F.col("second") / window) + 1)))
+        .withColumn("stretch", F.explode(F.array_distinct(F.array(F.floor(F.col("second") / span), F.floor((F.col("second") + window) / span)))))
+        .withColumn("period", F.floor(F.col("stretch") / STRETCHES))
+        .withColumn("part", F.pmod(F.xxhash64("project_id", "log_user", "stretch"), F.lit(GROUPS)))
     )
+    columns = ["project_id", "log_user", "stretch", "second", "ts", "record"]
 
     def update(key: tuple, batches: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        seconds, times, records, before, before_ts = state.get if state.exists else ([], [], [], 0, None)
-        known = set(zip(seconds, times, records))
+        known, added = defaultdict(set), defaultdict(set)
+        for project, user, stretch, *save in zip(*state.get) if state.exists else ():
+            known[project, user, stretch].add(tuple(save))
         for rows in batches:
-            known.update(zip(rows["second"].tolist(), rows["ts"].tolist(), rows["record"].tolist()))
-        ordered = sorted(known)
-        peak, peak_ts = find_peak(ordered, int(key[2]) * window, window)
-        seconds, times, records = map(list, zip(*ordered))
-        state.update((seconds, times, records, peak, peak_ts))
-        if (peak, peak_ts) != (before, before_ts):
-            yield pd.DataFrame({"project_id": [key[0]], "log_user": [key[1]], "stretch": [key[2]], "peak_records": [peak],
-                                "peak_ts": [peak_ts], "before": [before]})
-
-    peaks = saves.groupBy("project_id", "log_user", "stretch").applyInPandasWithState(update, f"{PEAKS}, before long", STATE, "append", "NoTimeout")
+            for project, user, stretch, *save in zip(*(rows[c].tolist() for c in columns)):
+                added[project, user, stretch].add(tuple(save))
+        risen = []
+        for of, saves_of in added.items():
+            first = of[2] * span
+            before = find_peak(sorted(known[of]), first, window)
+            known[of] |= saves_of
+            peak = find_peak(sorted(known[of]), first, window)
+            if peak != before:
+                risen.append((*of, *peak, before[0]))
+        state.update(tuple(map(list, zip(*((*of, *save) for of, saves_of in known.items() for save in saves_of)))))
+        if risen:
+            yield pd.DataFrame(risen, columns=["project_id", "log_user", "stretch", "peak_records", "peak_ts", "before"])
+
+    peaks = saves.groupBy("period", "part").applyInPandasWithState(update, f"{PEAKS}, before long", STATE, "append", "NoTimeout")
     return peaks.withColumn("new_alert", (F.col("before") < many) & (F.col("peak_records") >= many)).drop("before")
 
 
@@ -84,7 +99,7 @@ def start_edit_alerts(spark: SparkSession, log_dir: str, sink_path: str, checkpo
     A restarted query goes on where it stopped, and no alert is lost or written twice.
     """
     peaks = editor_peaks(read_log_stream(spark, log_dir, files_per_trigger, file_pattern), **limits)
-    return start_parquet_stream(peaks, sink_path, checkpoint_path, available_now)
+    return start_parquet_stream(peaks, sink_path, checkpoint_path, available_now, by_project=False)
 
 
 def read_peaks(spark: SparkSession, sink_path: str, many: int = MANY_RECORDS) -> DataFrame:

@@ -164,6 +164,15 @@ def test_edit_alerts_follow_the_stream(spark, scratch):
     assert alerts and all(r["count"] == 1 for r in alerts)
 
 
+def test_edit_alerts_keep_few_groups_of_many_editors(spark, scratch):
+    rows = [log_row(i, "x", user=f"editor {i}", project_id=i % 9, pk="1", ts=20240105090000 + i % 60) for i in range(400)]
+    spark.createDataFrame(rows, schemas.AUDIT_LOG).coalesce(1).write.parquet(f"{scratch}/log")
+    query = edit_alerts.start_edit_alerts(spark, f"{scratch}/log", f"{scratch}/peaks", f"{scratch}/progress")
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= edit_alerts.GROUPS
+    assert {(r.peak_records, r.alert) for r in edit_alerts.read_peaks(spark, f"{scratch}/peaks").collect()} == {(1, False)}
+
+
 def test_coded_copy_keeps_intervals_and_no_names(spark, small_project):
     rows = deidentify.deidentified_changes(small_project, "k").collect()
     assert "shifted_time" in rows[0] and not {"value_text", "change_reason", "record_id", "log_user", "group_id"} & set(rows[0].asDict())
