@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fieldtrail.functions.text import decode_escapes, escape_text
-from fieldtrail.operators.extract import classify, explode_lines, unparsed_statements, with_parts
+from fieldtrail.operators.extract import classify, explode_lines, extract_changes, unparsed_statements, with_parts
 from tests.conftest import log_row, make_tables
 
 WORD = set(string.ascii_letters + string.digits + "_")
@@ -244,3 +244,10 @@ def test_megabyte_values_full_of_escapes_parse(spark):
     assert got[1] == ("f", values[0], 2)
     assert got[2] == ("f", values[1], 1)
     assert got[3] == ("f", values[1], 2)
+
+
+def test_parsing_works_out_each_part_once(spark):
+    """Repeated expressions make the compiled code of a query too long to run fast."""
+    entries = spark.createDataFrame([(1, "x")], "log_id long, sql_log string")
+    plan = extract_changes(entries)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_position") <= 6
