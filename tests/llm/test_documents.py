@@ -217,6 +217,25 @@ def test_a_shared_footer_brings_few_documents_together(spark):
     assert linked == {4000 + i: 100 * i for i in range(40)}
 
 
+def test_no_link_is_lost_where_all_codes_are_crowded(spark, monkeypatch):
+    """Made-up texts with a passage in common, and copies of them around the limit of similarity."""
+    monkeypatch.setattr(shingle_join, "CROWD", 1)
+    monkeypatch.setattr(shingle_join, "SPARED", 10**6)
+    rng = random.Random(5)
+    passage, texts = [f"p{i}" for i in range(12)], []
+    for length in (3, 5, 9, 40, 90, 200):
+        base = [f"w{rng.randrange(5000)}" for _ in range(length)] + passage
+        texts += [" ".join([*base[:i], *[f"c{i}"] * (i > 0), *base[i + (i > 0) :], *map(str, range(i))]) for i in range(0, length, max(1, length // 12))]
+    sets, group = sets_of(dict(enumerate(texts))), list(range(len(texts)))
+    for a, b in itertools.combinations(group, 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert len(texts) > len(set(group)) > 6
+    found = shingle_join.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_sampling_follows_the_odds(spark):
     """One made-up source sampled, half of its documents of 10 words and half of 100, a tenth of each preferred."""
     rows = [(i, "w " * (10 if i % 2 else 100), "a", 3.0 if i % 20 < 2 else 1.0) for i in range(12_000)] + [(20_000 + i, "w " * 80, "b", 1.0) for i in range(950)]
