@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtrail.session import materialize
 from fieldtrail.sources.log import record_groups
 from fieldtrail.sources.tables import Tables
 
@@ -36,31 +37,46 @@ def identifying_texts(tables: Tables) -> DataFrame:
 
 
 def text_keys(text: Column) -> Column:
-    """Codes of a text with one of up to ``BLOCKS`` parts left out.
+    """Codes of a text with one of up to ``BLOCKS`` parts left out, and that part.
 
-    Texts that differ by one character agree outside the part that holds it. A
-    text also stands in for one that is a character shorter: there ``longer`` is
-    true, and its parts are those of the shorter length.
+    Texts of one field that differ by one character agree outside the part that
+    holds it. A text also stands in for one that is a character shorter: there
+    ``longer`` is true, and its parts are those of the shorter length.
     """
     def without_part(size: Column, longer: bool) -> Column:
         parts = F.least(size, F.lit(BLOCKS))
-        return F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.struct(
-            F.xxhash64(size, i, F.substring(text, F.lit(1), F.floor(i * size / parts).cast("int")),
-                       F.right(text, size - F.floor((i + 1) * size / parts).cast("int"))).alias("key"),
-            F.lit(longer).alias("longer")))
+
+        def entry(i: Column) -> Column:
+            before = F.floor(i * size / parts).cast("int")
+            after = size - F.floor((i + 1) * size / parts).cast("int")
+            return F.struct(
+                F.xxhash64("project_id", "field_name", size, i, F.substring(text, F.lit(1), before), F.right(text, after)).alias("key"),
+                F.substring(text, before + 1, F.length(text) - before - after).alias("part"),
+                F.lit(longer).alias("longer"))
+
+        return F.transform(F.sequence(F.lit(0), parts - 1), entry)
 
     return F.concat(without_part(F.length(text), False), without_part(F.length(text) - 1, True))
 
 
 def similar_texts(texts: DataFrame) -> DataFrame:
-    """Pairs of different texts of one field, both with a letter, that differ by one character: the two lists of records."""
-    lettered = texts.filter(F.col("text").rlike(r"\p{L}")).select("*", F.inline(text_keys(F.col("text"))))
-    keys = ["project_id", "field_name", "key"]
-    one, other = (lettered.select(*keys, F.struct("text", "longer", "records").alias(side)) for side in ("one", "other"))
-    close = F.levenshtein(F.col("one.text"), F.col("other.text"), 1) == 1
-    # The shorter text comes as itself, and of two as long both do.
-    ordered = ~F.col("one.longer") & (F.col("other.longer") | (F.col("one.text") < F.col("other.text")))
-    return one.join(other, keys).filter(ordered & close).select("project_id", "field_name", F.col("one.records").alias("records"), F.col("other.records").alias("others"))
+    """Pairs of different texts of one field, both with a letter, that differ by one character: the two lists of records.
+
+    Texts meet by their ``id`` and the part left out, which differs by as much as
+    they do; only pairs found so get their whole texts and records back.
+    """
+    keys = texts.filter(F.col("text").rlike(r"\p{L}")).select("id", F.inline(text_keys(F.col("text"))))
+    # The shorter text comes as itself, and of two as long both do. Told by both sides at once, this leaves them equal, so that one shuffle serves both.
+    ordered = F.when(F.col("a.longer") == F.col("b.longer"), ~F.col("a.longer") & (F.col("a.id") < F.col("b.id"))).otherwise(F.col("b.longer"))
+    close = F.levenshtein(F.col("a.part"), F.col("b.part"), 1) == 1
+    near = keys.alias("a").join(keys.alias("b"), "key").filter(ordered & close).select(F.col("a.id").alias("one"), F.col("b.id").alias("other"))
+    one, other = (texts.select(F.col("id").alias(side), F.struct(*VALUE, "records").alias(f"{side}_text")) for side in ("one", "other"))
+    same_field = (F.col("one_text.project_id") == F.col("other_text.project_id")) & (F.col("one_text.field_name") == F.col("other_text.field_name"))
+    return (
+        near.join(one, "one").join(other, "other")
+        .filter(same_field & (F.levenshtein(F.col("one_text.text"), F.col("other_text.text"), 1) == 1))
+        .select("one_text.project_id", "one_text.field_name", "one_text.records", F.col("other_text.records").alias("others"))
+    )
 
 
 def duplicate_subjects(tables: Tables) -> DataFrame:
@@ -70,7 +86,7 @@ def duplicate_subjects(tables: Tables) -> DataFrame:
     ``SHORTEST`` characters or held by more than ``MOST_HOLDERS`` records count for
     nothing, and texts without a letter must be equal.
     """
-    texts = identifying_texts(tables)
+    texts = materialize(identifying_texts(tables).withColumn("id", F.monotonically_increasing_id()))
     both = texts.select("project_id", "field_name", "records", F.col("records").alias("others")).unionByName(similar_texts(texts))
     pairs = both.select("project_id", "field_name", F.explode("records").alias("a"), "others").select("project_id", "field_name", "a", F.explode("others").alias("b"))
     return (

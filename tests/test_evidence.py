@@ -11,6 +11,7 @@ import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtrail import schemas
 from fieldtrail.plans import deidentify, fingerprints, replay, reports, subjects
@@ -225,6 +226,16 @@ def test_similar_subjects_match_plain_comparison(spark):
     assert found == {k: (len(v), sorted(v)) for k, v in agree.items()} and len(found) > 50
 
 
+def test_long_texts_meet_by_short_parts(spark):
+    """Only codes and the parts left out travel to where texts meet, not a made-up long text once for each part."""
+    text = "a long made-up remark " * 50
+    row = spark.createDataFrame([(1, "note", text)], "project_id int, field_name string, text string")
+    entries = row.select(F.inline(subjects.text_keys(F.col("text")))).collect()
+    for longer in (False, True):
+        parts = [e.part for e in entries if e.longer == longer]
+        assert len(parts) == subjects.BLOCKS and sum(map(len, parts)) == len(text) + (subjects.BLOCKS - 1) * longer
+
+
 def test_site_distances_match_plain_comparison(spark):
     rng = random.Random(8)
     rows = [(1, 10, f"r{i}", f, rng.choice(["1", " 1.0", "2", "-3.5", "+4", "x", "", None, "5.", f"{i % 9}.25"]), rng.choice([None, 1, 2])) for i in range(60) for f in ("pulse", "dose")]
