@@ -124,6 +124,17 @@ def test_shared_lines_go_wherever_a_site_is_cut(spark, partitions):
     assert found == {r[0]: r[3] for r in rows}
 
 
+def test_lines_of_the_site_go_from_marked_articles(spark):
+    """Made-up articles: what neighbours share around the paragraphs goes, but no paragraph, and nothing that two versions of one article share."""
+    page = "<article><h1>{}</h1><div>Tell your friends</div><p>{}</p><p>{}</p><div>{}</div><div>Read our terms</div></article>"
+    parts = [("One", "a", "b", "Ann"), ("Two", "c", "d", "Bob"), ("Three", "e", "f", "Cy")]
+    rows = [(i, f"http://b.example/{i}", page.format(*p), "\n\n".join(p)) for i, p in enumerate(parts)]
+    versions = [("Old", "same", "g", "Di"), ("New", "same", "h", "Di")]
+    rows += [(9 + i, f"http://c.example/{i}", page.format(*p), "\n\n".join([p[0], "Tell your friends", *p[1:], "Read our terms"])) for i, p in enumerate(versions)]
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string").repartition(3)
+    assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {r[0]: r[3] for r in rows}
+
+
 def test_likelihoods(spark):
     """Made-up documents; base scores are recomputed here, and the lattice is summed over all spellings."""
     texts = [None, "", "Tree river tree", "tree stone zzq", "river\tstone ☃"] * 8
