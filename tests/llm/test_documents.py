@@ -232,8 +232,9 @@ def test_no_link_is_lost_where_all_codes_are_crowded(spark, monkeypatch):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
     assert len(texts) > len(set(group)) > 6
-    found = shingle_join.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in shingle_join.link_similar(documents).collect()} == dict(enumerate(group))
+    assert sorted(r.doc_id for r in shingle_join.keep_first_of_similar(documents).collect()) == sorted(set(group))
 
 
 def test_sampling_follows_the_odds(spark):
