@@ -251,3 +251,20 @@ def test_parsing_works_out_each_part_once(spark):
     entries = spark.createDataFrame([(1, "x")], "log_id long, sql_log string")
     plan = extract_changes(entries)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_position") <= 6
+
+
+def test_parsing_stays_in_compiled_code(spark):
+    """A step with an interpreted expression leaves the compiled code, and its rows are copied there and back."""
+    entries = spark.createDataFrame([(1, "x")], "log_id long, sql_log string")
+    plan = extract_changes(entries)._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert steps and all("*(" in line.split("Generate")[0] for line in steps)
+
+
+def test_terms_are_read_as_whole_words_in_any_case(spark):
+    got = parsed_lines(spark, [
+        "UPDATE d SET old_value = 'a', VALUE is 'field_name = \\'x\\'' WHERE field_names = 'b' AND Field_Name='f'INSTANCE = 3",
+        "INSERT INTO d ( value ,  Field_Name,instance ) VALUES ('v', 'f', '2')",
+        "UPDATE d SET value = '1' WHERE field_name 'f'",
+    ])
+    assert got == {0: ("f", "field_name = \\'x\\'", 3), 1: ("f", "v", 2), 2: (None, "1", 1)}
