@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fieldtrail.functions.text import decode_escapes, escape_text
+from fieldtrail.operators.access import all_entries
 from fieldtrail.operators.extract import classify, explode_lines, extract_changes, unparsed_statements, with_parts
 from tests.conftest import log_row, make_tables
 
@@ -268,3 +269,8 @@ def test_terms_are_read_as_whole_words_in_any_case(spark):
         "UPDATE d SET value = '1' WHERE field_name 'f'",
     ])
     assert got == {0: ("f", "field_name = \\'x\\'", 3), 1: ("f", "v", 2), 2: (None, "1", 1)}
+
+
+def test_parsing_is_spread_over_all_tasks(spark, small_project):
+    """Little statement text takes long to parse, so its partitions must not be merged by size."""
+    assert all_entries(small_project).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
