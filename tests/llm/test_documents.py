@@ -4,6 +4,7 @@ import itertools
 import os
 import string
 import random
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtrail.llm import boosted_trees, jobs, language_id, mixing, pieces, quality, shingle_join, token_counts
-from fieldtrail.llm.texts import text_bytes
+from fieldtrail.llm.texts import slices, text_bytes
 from tests.conftest import data_dir
 
 MODEL = Path(os.environ.get("TOKENIZER_DIR", "."), "piece_bpe_32k.model")
@@ -291,3 +292,15 @@ def test_long_texts_count_whole():
     assert [w.tobytes() for w in language_id.cut_windows(data, begins, offsets[1:][owner])] == windows
     assert owner.tolist() == [0, 0, 2]
     assert language_id.has_letter(pa.array(["", None, "1" * 300_000, "1" * 300_000 + "a", "☃", "é"])).tolist() == [False, False, False, True, False, True]
+
+
+def test_encoding_needs_little_memory_for_many_texts():
+    texts = ["to be or not to be, " * 50] * 4000  # made up for the test
+    batch = pa.record_batch({"key": pa.array(range(len(texts))), "text": pa.array(texts)})
+    encoder = pieces.Encoder(pieces.read_pieces(jobs.tokenizer_file("piece_bpe_32k.model").read_bytes()))
+    tracemalloc.start()
+    rows = sum(len(encoder.encode(part.column(1).to_pylist())[1]) for part in slices(iter([batch]), "text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 50 << 20
