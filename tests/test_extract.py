@@ -1,5 +1,6 @@
 """Statement extraction checked against a brute-force parser written for the tests."""
 
+import re
 import string
 
 from hypothesis import HealthCheck, given, settings
@@ -274,3 +275,15 @@ def test_terms_are_read_as_whole_words_in_any_case(spark):
 def test_parsing_is_spread_over_all_tasks(spark, small_project):
     """Little statement text takes long to parse, so its partitions must not be merged by size."""
     assert all_entries(small_project).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_each_statement_is_scanned_once(spark):
+    """One scan for an INSERT and one for the others, however many terms are read; the first of equal terms counts."""
+    lines = spark.createDataFrame(
+        [("UPDATE d SET value = 'a' WHERE field_name = 'x' AND value = 'b' AND instance = '2' AND field_name = 'y' AND instance is NULL",),
+         ("DELETE FROM d WHERE instance = '3' AND FIELD_NAME = 'z' AND field_names = 'no'",),
+         ("INSERT INTO d (instance , value,field_name) VALUES ( '4', 'a, value = ''b''' , 'w' ) ;",)], "statement string")
+    parts = with_parts(classify(lines))
+    assert [tuple(r) for r in parts.select("field_name", "value", "instance").collect()] == [("x", "a", 2), ("z", "", 3), ("w", "a, value = ''b''", 4)]
+    plan = parts._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"(?:regexp_\w+|RLIKE)\(statement#|statement#\d+ RLIKE", plan)) == 2
